@@ -1,0 +1,82 @@
+"""Delivery and data-quality jobs over the delivered feed tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.operators import feed_audit
+from ridelake.session import ensure_utc, work_path
+from ridelake.sources.feed_lines import (
+    FeedTables, classify_lines, feed_records, raw_trip_fields, type_trips,
+)
+from ridelake.sources.fact_store import write_table
+from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_table
+from ridelake.plans.trip_reports import rider_classes_of, trips_of
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, FEED_FILES, ["file_id", "feed", "object_key", "received_at"])
+
+
+def feed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = FeedTables.read(spark, tables_dir)
+    return feed_audit.feed_catalog(tables.registry, _files(spark, tables_dir))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.redelivered_files(_files(spark, tables_dir))
+
+
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.late_files(trips_of(spark, tables_dir), _files(spark, tables_dir))
+
+
+def dedupe_redelivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of first deliveries, written as a trip table and read back."""
+    kept = feed_audit.dedupe_redelivered_trips(trips_of(spark, tables_dir),
+                                               _files(spark, tables_dir))
+    path = work_path(spark, "trips-first-delivery")
+    write_table(kept, path)
+    return kept.sparkSession.read.parquet(path)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set-aside lines with reasons, written to a quarantine table and read back."""
+    ensure_utc(spark)
+    bad = feed_audit.quarantine(classify_lines(FeedTables.read(spark, tables_dir)))
+    path = work_path(spark, "quarantine")
+    write_table(bad, path)
+    return spark.read.parquet(path)
+
+
+def file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    classified = classify_lines(FeedTables.read(spark, tables_dir))
+    return feed_audit.file_load_audit(_files(spark, tables_dir), classified,
+                                      type_trips(classified))
+
+
+def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.feed_quality_summary(trips_of(spark, tables_dir),
+                                           rider_classes_of(spark, tables_dir))
+
+
+def unparsed_start_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.unparsed_start_times(raw_trip_fields(FeedTables.read(spark, tables_dir)))
+
+
+def header_layout_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedTables.read(spark, tables_dir)
+    return feed_audit.header_layout_by_file(t.lines, t.registry, t.headers)
+
+
+def read_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_table(spark, tables_dir, FEED_LINES, ["file_id", "line_no", "feed", "line"])
+    return feed_records(lines)
+
+
+def infer_feed_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    lines = read_table(spark, tables_dir, FEED_LINES, ["file_id", "line_no", "feed", "line"])
+    feeds = lines.select("file_id", "feed").distinct()
+    return feed_audit.infer_column_types(feed_records(lines), feeds)
