@@ -48,15 +48,21 @@ def parse_duration(text: Column, truncate: Column | bool) -> Column:
     zero, for feeds whose durations are typed as whole seconds.
     """
     value = F.when(is_plain_decimal(text), text.try_cast(DURATION_TYPE))
-    whole = _truncate_decimal(value)
+    whole = F.when(is_plain_decimal(text), integer_part(text).try_cast(DURATION_TYPE))
     if isinstance(truncate, bool):
         return whole if truncate else value
     return F.when(truncate, whole).otherwise(value)
 
 
-def _truncate_decimal(value: Column) -> Column:
-    """Toward-zero integer part, kept as decimal(18,3)."""
-    return value.try_cast("bigint").cast(DURATION_TYPE)
+def integer_part(text: Column) -> Column:
+    """Toward-zero integer part of a plain decimal text, as bigint.
+
+    Taken from the digits before the point, so no rounding can happen first
+    (12.9999 -> 12, -0.5 -> 0, .5 -> 0).
+    """
+    head = F.regexp_replace(text, r"\.\d*$", "")
+    return F.when(head.rlike(r"^[+-]?$"), F.lit(0).cast("bigint")).otherwise(
+        head.try_cast("bigint"))
 
 
 def normalize_id(text: Column) -> Column:
@@ -66,5 +72,4 @@ def normalize_id(text: Column) -> Column:
 
 def integer_id(text: Column) -> Column:
     """Integer part of a numeric id as text (12.0 -> 12, 007 -> 7); else NULL."""
-    whole = F.when(is_plain_decimal(text), text.try_cast("decimal(38,6)").try_cast("bigint"))
-    return whole.cast("string")
+    return F.when(is_plain_decimal(text), integer_part(text)).cast("string")
