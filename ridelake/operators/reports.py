@@ -27,16 +27,12 @@ from ridelake.functions.calendar import (
 )
 from ridelake.functions.riders import CASUAL, MEMBER, rides_of_class
 
-RIDES = F.col("total_rides")
-MEMBER_COL = F.col("member")
-
-
 def _member_rides():
-    return F.sum(rides_of_class(MEMBER_COL, RIDES, MEMBER)).cast("bigint")
+    return F.sum(rides_of_class(F.col("member"), F.col("total_rides"), MEMBER)).cast("bigint")
 
 
 def _casual_rides():
-    return F.sum(rides_of_class(MEMBER_COL, RIDES, CASUAL)).cast("bigint")
+    return F.sum(rides_of_class(F.col("member"), F.col("total_rides"), CASUAL)).cast("bigint")
 
 
 def monthly_rides(facts: DataFrame) -> DataFrame:
