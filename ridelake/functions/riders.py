@@ -11,22 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.sources.tables import bounded_broadcast
 
 MEMBER = "Member"
 CASUAL = "Casual"
 CLASS_NAMES = (MEMBER, CASUAL)
 
-# The rider-class dimension is fixed and tiny; this bound guards the broadcast.
-MAX_CLASS_LABELS = 100_000
-
 
 def class_lookup(rider_classes: DataFrame) -> DataFrame:
-    """(label, label_class) lookup, size-checked for broadcasting."""
-    lookup = rider_classes.select(
-        F.col("member_label").alias("_label"), F.col("rider_class").alias("_label_class")
-    )
-    return bounded_broadcast(lookup, MAX_CLASS_LABELS)
+    """(label, label_class) lookup. The dimension is tiny; the planner
+    broadcasts it on its measured size (autoBroadcastJoinThreshold), and
+    would shuffle-join it instead if it ever grew past that bound."""
+    return rider_classes.select(
+        F.col("member_label").alias("_label"), F.col("rider_class").alias("_label_class"))
 
 
 def with_rider_class(df: DataFrame, rider_classes: DataFrame,

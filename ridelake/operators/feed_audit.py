@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.parsing import parse_start_time
 from ridelake.functions.riders import CLASS_NAMES, class_lookup
 from ridelake.sources.feed_lines import (
-    CANONICAL_FIELDS, distinct_lines, file_headers, header_matches, layout_fields,
-    choose_layouts,
+    CANONICAL_FIELDS, distinct_lines, file_bindings, file_headers,
 )
 
 MICROS_PER_DAY = 86_400_000_000
@@ -141,19 +140,21 @@ def header_layout_by_file(lines: DataFrame, registry: DataFrame, headers: DataFr
     clean = distinct_lines(lines)
     files = clean.select("file_id", "feed").distinct()
     files = files.join(registry.select("feed"), "feed", "left_semi")
-    heads = file_headers(clean)
-    layouts = layout_fields(headers)
-    matches = header_matches(heads, layouts)
-    chosen = choose_layouts(matches, heads, layouts).select("file_id", "layout")
-    grid = files.select("file_id", "feed",
-                        F.explode(F.array(*[F.lit(f) for f in CANONICAL_FIELDS])).alias("field"))
-    with_layout = grid.join(chosen, "file_id", "left")
-    hit = matches.where(F.col("hits") == 1).select(
-        "file_id", "layout", "field", "raw_header",
-        (F.col("pos0") + 1).cast("int").alias("position"), "header_as_written")
-    out = with_layout.join(hit, ["file_id", "layout", "field"], "left")
-    return out.select(F.col("file_id").cast("bigint"), "feed", "field", "layout",
-                      "raw_header", "position", "header_as_written")
+    bound = file_bindings(file_headers(clean), headers).select(
+        "file_id", "layout", "header_fields", "_chosen",
+        *[F.col(f"pos_{f}") for f in CANONICAL_FIELDS])
+    with_binding = files.join(bound, "file_id", "left")
+    per_field = with_binding.select(
+        "file_id", "feed", "layout", "header_fields", "_chosen",
+        F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"pos_{f}").alias("position"))
+                           for f in CANONICAL_FIELDS])))
+    raw = F.try_element_at(
+        F.filter(F.col("_chosen.fields"), lambda x: x["field"] == F.col("field")), F.lit(1)
+    )["raw_header"]
+    return per_field.select(
+        F.col("file_id").cast("bigint"), "feed", "field", "layout",
+        raw.alias("raw_header"), F.col("position").cast("int"),
+        F.try_element_at(F.col("header_fields"), F.col("position")).alias("header_as_written"))
 
 
 INTEGER = r"^[+-]?\d+$"

@@ -27,9 +27,7 @@ from ridelake.functions.csv_text import (
 from ridelake.functions.parsing import (
     integer_id, normalize_id, parse_duration, parse_start_time,
 )
-from ridelake.sources.tables import (
-    FEED_HEADERS, FEED_LINES, FEED_REGISTRY, bounded_broadcast, read_table,
-)
+from ridelake.sources.tables import FEED_HEADERS, FEED_LINES, FEED_REGISTRY, read_table
 
 # The six canonical trip fields every layout must name.
 CANONICAL_FIELDS = (
@@ -48,9 +46,6 @@ TRIP_COLUMNS = (
     "ride_duration", "start_station", "end_station", "bike_number",
 )
 
-# The registry and layout dimensions are fixed and small; broadcast bound.
-MAX_DIMENSION_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class FeedTables:
@@ -102,60 +97,50 @@ def layout_fields(headers: DataFrame) -> DataFrame:
         ["feed", "layout", "field"])
 
 
-def header_matches(file_heads: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per file, candidate layout and field: how many header columns equal
-    the field's raw header ignoring case, the first such position (0-based)
-    and its text as written. Only the file's own feed's layouts are tried."""
-    cols = file_heads.select(
-        "file_id", "feed",
-        F.posexplode("header_fields").alias("pos0", "column_name"),
-    ).withColumn("column_key", F.lower("column_name"))
-    lay = bounded_broadcast(
-        layouts.select(
-            F.col("feed").alias("l_feed"), "layout", "field", "raw_header",
-            F.lower("raw_header").alias("raw_key")),
-        MAX_DIMENSION_ROWS)
-    hits = cols.join(lay, (cols.feed == lay.l_feed) & (cols.column_key == lay.raw_key))
-    return hits.groupBy("file_id", "layout", "field").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.min("pos0").alias("pos0"),
-        F.min_by("column_name", "pos0").alias("header_as_written"),
-        F.first("raw_header").alias("raw_header"),
-    )
+def layout_catalog(headers: DataFrame) -> DataFrame:
+    """One row per feed: its layouts in alphabetical order, each with its
+    fields (field, raw_header, raw_key = lower-cased raw header)."""
+    fields = layout_fields(headers).withColumn("raw_key", F.lower("raw_header"))
+    per_layout = fields.groupBy("feed", "layout").agg(
+        F.sort_array(F.collect_list(F.struct("field", "raw_key", "raw_header"))).alias("fields"))
+    return per_layout.groupBy(F.col("feed").alias("c_feed")).agg(
+        F.sort_array(F.collect_list(F.struct("layout", "fields"))).alias("layouts"))
 
 
-def choose_layouts(matches: DataFrame, file_heads: DataFrame, layouts: DataFrame) -> DataFrame:
-    """file_id -> layout and field positions for files with a fitting layout.
+def _count_equal(keys: Column, key: Column) -> Column:
+    return F.size(F.filter(keys, lambda k: k == key))
 
-    A layout fits when each of its fields equals exactly one header column;
-    of several fitting layouts the alphabetically first wins. One aggregation
-    per (file, layout) and one per file, both on the file_id partitioning.
-    """
-    sizes = bounded_broadcast(
-        layouts.groupBy(F.col("feed").alias("s_feed"), F.col("layout").alias("s_layout"))
-        .agg(F.count(F.lit(1)).alias("n_fields")),
-        MAX_DIMENSION_ROWS)
-    single = matches.where(F.col("hits") == 1)
-    per_layout = single.groupBy("file_id", "layout").agg(
-        F.count(F.lit(1)).alias("n_bound"),
-        *[F.max(F.when(F.col("field") == f, F.col("pos0") + 1)).alias(f"pos_{f}")
-          for f in CANONICAL_FIELDS],
-    )
-    with_feed = per_layout.join(file_heads.select("file_id", "feed"), "file_id")
-    fitting = with_feed.join(
-        sizes, (with_feed.feed == sizes.s_feed) & (with_feed.layout == sizes.s_layout)
-    ).where(F.col("n_bound") == F.col("n_fields"))
-    best = fitting.groupBy("file_id").agg(
-        F.min(F.struct("layout", *[f"pos_{f}" for f in CANONICAL_FIELDS])).alias("b"))
-    return best.select("file_id", "b.*")
+
+def _field_is(name: str):
+    return lambda x: x["field"] == F.lit(name)
 
 
-def file_bindings(file_heads: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per file with a header: layout (NULL when none fits) and the 1-based
-    position of each canonical field in the file's header."""
-    matches = header_matches(file_heads, layouts)
-    chosen = choose_layouts(matches, file_heads, layouts)
-    return file_heads.join(chosen, "file_id", "left")
+def file_bindings(file_heads: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file with a header line: the chosen layout (NULL when none fits)
+    and, for each canonical field, its 1-based header position.
+
+    A layout fits when each of its raw headers equals exactly one header
+    column ignoring case; the alphabetically first fitting layout wins.
+    Evaluated per header row with array functions against the file's feed's
+    small layout catalogue -- no shuffle of its own.
+    """
+    catalog = layout_catalog(headers)
+    joined = file_heads.join(catalog, file_heads.feed == catalog.c_feed, "left")
+    keys = F.transform(F.col("header_fields"), lambda h: F.lower(h))
+    fitting = F.filter(
+        F.coalesce(F.col("layouts"), F.array()),
+        lambda lay: F.forall(lay["fields"], lambda f: _count_equal(F.col("_keys"), f["raw_key"]) == 1))
+    bound = joined.withColumn("_keys", keys).withColumn(
+        "_chosen", F.try_element_at(fitting, F.lit(1)))
+    cols = [F.col(c) for c in file_heads.columns]
+    positions = []
+    for f in CANONICAL_FIELDS:
+        raw_key = F.try_element_at(
+            F.filter(F.col("_chosen.fields"), _field_is(f)), F.lit(1))["raw_key"]
+        positions.append(F.when(F.col("_chosen").isNotNull(),
+                                F.array_position(F.col("_keys"), raw_key).cast("int"))
+                         .alias(f"pos_{f}"))
+    return bound.select(*cols, F.col("_chosen.layout").alias("layout"), "_chosen", *positions)
 
 
 def classify_lines(tables: FeedTables, partitions: int | None = None) -> DataFrame:
@@ -167,13 +152,11 @@ def classify_lines(tables: FeedTables, partitions: int | None = None) -> DataFra
     """
     clean = distinct_lines(tables.lines, partitions)
     heads = file_headers(clean)
-    bindings = file_bindings(heads, layout_fields(tables.headers))
-    registry = bounded_broadcast(
-        tables.registry.select(
-            F.col("feed").alias("r_feed"), "company_name", "parse_mode"),
-        MAX_DIMENSION_ROWS)
+    bindings = file_bindings(heads, tables.headers).drop("feed", "_chosen")
+    registry = tables.registry.select(
+        F.col("feed").alias("r_feed"), "company_name", "parse_mode")
     data = clean.where(F.col("line_no") > 1)
-    joined = (data.join(bindings.drop("feed").hint("shuffle_hash"), "file_id", "left")
+    joined = (data.join(bindings, "file_id", "left")
               .join(registry, F.col("feed") == F.col("r_feed"), "left"))
     fields = split_fields(F.col("text"))
     reason = (
@@ -243,7 +226,7 @@ def feed_records(lines: DataFrame) -> DataFrame:
     clean = distinct_lines(lines)
     heads = file_headers(clean).select("file_id", "header_fields", "header_width")
     data = clean.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = data.join(heads.hint("shuffle_hash"), "file_id")
+    joined = data.join(heads, "file_id")
     values = split_unquoted(F.col("text"))
     rows = joined.select("file_id", "line_no", "header_fields", "header_width",
                          values.alias("values"))

@@ -57,15 +57,3 @@ def read_hourly_usage(spark: SparkSession, tables_dir: str,
         F.col("total_bikes").cast("bigint"),
     )
     return typed.select(*columns) if columns is not None else typed
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    Dimension tables (registry, headers, rider classes) are small and fixed,
-    but a broadcast that grows with the data would sink a large cluster. The
-    check runs a ``limit`` count on the dimension itself; beyond the bound the
-    frame is returned as is and the planner shuffles both sides instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
