@@ -158,17 +158,28 @@ def classify_lines(tables: FeedTables, partitions: int | None = None) -> DataFra
     data = clean.where(F.col("line_no") > 1)
     joined = (data.join(bindings, "file_id", "left")
               .join(registry, F.col("feed") == F.col("r_feed"), "left"))
-    fields = split_fields(F.col("text"))
     reason = (
         F.when(F.col("r_feed").isNull(), F.lit("unregistered_feed"))
         .when(F.col("layout").isNull(), F.lit("no_layout"))
         .when(F.col("text") == "", F.lit("blank"))
-        .when(F.lower(F.col("text")) == F.lower(F.col("header_text")), F.lit("repeated_header"))
+        .when((F.length("text") == F.length("header_text"))
+              & (F.lower(F.col("text")) == F.lower(F.col("header_text"))), F.lit("repeated_header"))
         .when(F.size(F.col("fields")) != F.col("header_width"), F.lit("field_count"))
     )
-    return (joined.withColumn("fields", fields)
-            .withColumn("reason", reason)
-            .drop("r_feed", "header_fields"))
+    with_fields = evaluate_once(joined, split_fields(F.col("text")).alias("fields"))
+    return with_fields.withColumn("reason", reason).drop("r_feed", "header_fields")
+
+
+def evaluate_once(df: DataFrame, *exprs: Column) -> DataFrame:
+    """Append ``exprs`` as columns computed exactly once per row.
+
+    The columns come out of a one-row ``inline`` generator. A generator is an
+    optimisation fence: predicates on its output are not pushed below it and
+    its expressions are not inlined into later projections, so an expensive
+    expression (the regex CSV split, the typing of six fields) is never
+    re-evaluated inside a pushed-down filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*exprs))))
 
 
 def _field(pos: str) -> Column:
@@ -190,17 +201,18 @@ def type_trips(bound: DataFrame) -> DataFrame:
         text = F.col(col)
         return F.when(cast, integer_id(text)).otherwise(normalize_id(text))
 
-    return raw.select(
-        F.col("file_id").cast("bigint"),
-        F.col("line_no").cast("int"),
-        "feed", "company_name",
+    typed = raw.select(F.inline(F.array(F.struct(
+        F.col("file_id").cast("bigint").alias("file_id"),
+        F.col("line_no").cast("int").alias("line_no"),
+        F.col("feed").alias("feed"), F.col("company_name").alias("company_name"),
         parse_start_time(F.col("raw_start_date")).alias("start_date"),
         F.col("raw_member_type").alias("member_type"),
         parse_duration(F.col("raw_ride_duration"), mode != F.lit(RENAME)).alias("ride_duration"),
         ident("raw_start_station", cast_stations).alias("start_station"),
         ident("raw_end_station", cast_stations).alias("end_station"),
         ident("raw_bike_number", cast_bike).alias("bike_number"),
-    )
+    ))))
+    return typed
 
 
 def load_trips(tables: FeedTables, partitions: int | None = None) -> DataFrame:
