@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import trip_analytics as ta
 from ridelake.operators.facts import hourly_facts, ordered_facts
-from ridelake.session import ensure_utc
+from ridelake.session import cut_lineage, ensure_utc
 from ridelake.sources.feed_lines import FeedTables, load_trips
 from ridelake.sources.tables import RIDER_CLASSES, read_table
 
@@ -28,9 +28,12 @@ def hourly_facts_company_grain(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def ordered_feed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed-grain facts with their raw label, numbered in load order. The
+    fact aggregate is checkpointed first so numbering (which reads its input
+    twice) does not recompute the trips."""
     facts = hourly_facts(trips_of(spark, tables_dir), rider_classes_of(spark, tables_dir),
                          grain="feed", keep_label=True)
-    return ordered_facts(facts)
+    return ordered_facts(cut_lineage(facts))
 
 
 def monthly_rider_mix_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
