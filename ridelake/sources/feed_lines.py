@@ -186,14 +186,37 @@ def _field(pos: str) -> Column:
     return empty_to_null(unquote(F.try_element_at(F.col("fields"), F.col(pos))))
 
 
-def type_trips(bound: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TypingOptions:
+    """Opt-in corrections to how feed text is typed (defaults keep values as
+    delivered).
+
+    ``minute_feeds``: feeds whose durations are minutes; they are converted
+    to seconds. ``thousands_separator_feeds``: feeds whose numbers may carry
+    ``,`` thousands separators (``"1,801.0"``), removed before parsing.
+    """
+
+    minute_feeds: tuple[str, ...] = ()
+    thousands_separator_feeds: tuple[str, ...] = ()
+
+
+def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
     """Canonical typed trips from lines that bind (reason NULL)."""
     ok = bound.where(F.col("reason").isNull())
     raw = ok.select(
         "file_id", "line_no", "feed", "company_name", "parse_mode",
         *[_field(f"pos_{f}").alias(f"raw_{f}") for f in CANONICAL_FIELDS],
     )
+    if options.thousands_separator_feeds:
+        raw = raw.withColumn("raw_ride_duration", F.when(
+            F.col("feed").isin(*options.thousands_separator_feeds)
+            & F.col("raw_ride_duration").rlike(r"^[+-]?\d{1,3}(,\d{3})+(\.\d*)?$"),
+            F.regexp_replace("raw_ride_duration", ",", "")).otherwise(F.col("raw_ride_duration")))
     mode = F.col("parse_mode")
+    duration = parse_duration(F.col("raw_ride_duration"), mode != F.lit(RENAME))
+    if options.minute_feeds:
+        duration = F.when(F.col("feed").isin(*options.minute_feeds),
+                          (duration * 60).cast("decimal(18,3)")).otherwise(duration)
     cast_stations = mode == F.lit(CAST)
     cast_bike = mode.isin(CAST, CAST_KEEP_STATIONS)
 
@@ -207,7 +230,7 @@ def type_trips(bound: DataFrame) -> DataFrame:
         F.col("feed").alias("feed"), F.col("company_name").alias("company_name"),
         parse_start_time(F.col("raw_start_date")).alias("start_date"),
         F.col("raw_member_type").alias("member_type"),
-        parse_duration(F.col("raw_ride_duration"), mode != F.lit(RENAME)).alias("ride_duration"),
+        duration.alias("ride_duration"),
         ident("raw_start_station", cast_stations).alias("start_station"),
         ident("raw_end_station", cast_stations).alias("end_station"),
         ident("raw_bike_number", cast_bike).alias("bike_number"),
@@ -215,9 +238,10 @@ def type_trips(bound: DataFrame) -> DataFrame:
     return typed
 
 
-def load_trips(tables: FeedTables, partitions: int | None = None) -> DataFrame:
+def load_trips(tables: FeedTables, partitions: int | None = None,
+               options: TypingOptions = TypingOptions()) -> DataFrame:
     """The canonical trip table: one row per binding data line."""
-    return type_trips(classify_lines(tables, partitions))
+    return type_trips(classify_lines(tables, partitions), options)
 
 
 def raw_trip_fields(tables: FeedTables) -> DataFrame:

@@ -57,3 +57,11 @@ def read_hourly_usage(spark: SparkSession, tables_dir: str,
         F.col("total_bikes").cast("bigint"),
     )
     return typed.select(*columns) if columns is not None else typed
+
+
+def register_views(**frames: DataFrame) -> None:
+    """Expose DataFrames to SQL under the given names (session temp views),
+    for reports written as parameterised SQL, e.g.
+    ``spark.sql("... WHERE company_name = :company", args={"company": c})``."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)

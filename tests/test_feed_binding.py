@@ -68,3 +68,24 @@ def test_feed_records_positions_and_names(spark, small_dir):
     got = {r.position: (r.column_name, r.value) for r in
            recs.where((F.col("file_id") == fid) & (F.col("line_no") == no)).collect()}
     assert got == {i + 1: (h, v if v != "" else None) for i, (h, v) in enumerate(zip(header, values))}
+
+
+def test_typing_options_convert_minutes_and_separators(spark):
+    from ridelake.sources.feed_lines import TypingOptions, type_trips
+    # Made-up lines for the test: one minute-based feed and one with a thousands separator.
+    rows = [(1, 2, "m", "M", "rename", 'x,"45",1,2,3,Member,2019-01-01 10:00'),
+            (2, 2, "s", "S", "rename", 'x,"1,801.0",1,2,3,Member,2019-01-01 10:00')]
+    from ridelake.functions.csv_text import split_fields
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame(rows, "file_id bigint, line_no int, feed string, company_name string, "
+                               "parse_mode string, text string")
+    bound = df.select("*", split_fields(F.col("text")).alias("fields"),
+                      F.lit(None).cast("string").alias("reason"),
+                      F.lit(2).alias("pos_ride_duration"), F.lit(3).alias("pos_start_station"),
+                      F.lit(4).alias("pos_end_station"), F.lit(5).alias("pos_bike_number"),
+                      F.lit(6).alias("pos_member_type"), F.lit(7).alias("pos_start_date"))
+    plain = {r.feed: r.ride_duration for r in type_trips(bound).collect()}
+    assert plain["m"] == 45 and plain["s"] is None
+    opts = TypingOptions(minute_feeds=("m",), thousands_separator_feeds=("s",))
+    fixed = {r.feed: r.ride_duration for r in type_trips(bound, opts).collect()}
+    assert fixed["m"] == 2700 and fixed["s"] == 1801
