@@ -27,7 +27,9 @@ def with_ride_year(facts: DataFrame) -> DataFrame:
 def write_facts(facts: DataFrame, path: str, mode: str = "append") -> None:
     """Store feed-grain facts under ``path``, partitioned by feed and year."""
     frame = facts if "ride_year" in facts.columns else with_ride_year(facts)
-    writer = frame.write.partitionBy(*PARTITION_COLUMNS)
+    # Rebalance by the partition columns: few files per partition, hot
+    # partitions split across writers by adaptive execution.
+    writer = frame.hint("rebalance", *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
     if mode == "append":
         writer.mode("append").parquet(path)
     elif mode == "replace":
@@ -44,7 +46,8 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: tuple[str, ...] = ()) -> None:
     """Write any result table as Parquet (used for trips and quarantine)."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
