@@ -48,8 +48,8 @@ def monthly_rides(facts: DataFrame) -> DataFrame:
 
 MONTHLY_RIDES_SQL = """
 SELECT company_name,
-       coalesce(CAST(year(ride_date) AS BIGINT), 0) AS ride_year,
-       coalesce(CAST(month(ride_date) AS BIGINT), 0) AS ride_month,
+       coalesce(CAST(year(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_year,
+       coalesce(CAST(month(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_month,
        CAST(sum(total_rides) AS BIGINT) AS total_rides
 FROM hourly_usage GROUP BY 1, 2, 3
 """
@@ -65,7 +65,7 @@ def yearly_rides(facts: DataFrame) -> DataFrame:
 
 
 YEARLY_RIDES_SQL = """
-SELECT company_name, coalesce(CAST(year(ride_date) AS BIGINT), 0) AS ride_year,
+SELECT company_name, coalesce(CAST(year(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_year,
        CAST(sum(total_rides) AS BIGINT) AS total_rides
 FROM hourly_usage GROUP BY 1, 2
 """
@@ -87,8 +87,8 @@ def monthly_rider_mix(facts: DataFrame) -> DataFrame:
 
 MONTHLY_RIDER_MIX_SQL = """
 SELECT company_name,
-       coalesce(CAST(year(ride_date) AS BIGINT), 0) AS ride_year,
-       CAST(month(ride_date) AS BIGINT) AS ride_month,
+       coalesce(CAST(year(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_year,
+       CAST(month(ride_date AT TIME ZONE 'UTC') AS BIGINT) AS ride_month,
        CAST(sum(total_rides) AS BIGINT) AS total_rides,
        CAST(sum(CASE WHEN member = 'Casual' THEN total_rides ELSE 0 END) AS BIGINT) AS total_casual,
        CAST(sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS BIGINT) AS total_member
@@ -105,7 +105,7 @@ def weekday_rider_mix(facts: DataFrame) -> DataFrame:
 
 
 WEEKDAY_RIDER_MIX_SQL = """
-SELECT company_name, strftime(ride_date, '%Y-%m') AS ride_month, ride_dow,
+SELECT company_name, strftime(ride_date AT TIME ZONE 'UTC', '%Y-%m') AS ride_month, ride_dow,
        CAST(sum(CASE WHEN member = 'Casual' THEN total_rides ELSE 0 END) AS BIGINT) AS total_casual,
        CAST(sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS BIGINT) AS total_member
 FROM hourly_usage GROUP BY 1, 2, 3
@@ -122,7 +122,7 @@ def weekday_trip_length(facts: DataFrame) -> DataFrame:
 
 
 WEEKDAY_TRIP_LENGTH_SQL = """
-SELECT company_name, strftime(ride_date, '%Y-%m') AS ride_month, ride_dow,
+SELECT company_name, strftime(ride_date AT TIME ZONE 'UTC', '%Y-%m') AS ride_month, ride_dow,
        CAST(sum(total_rides_under_30min) AS BIGINT) AS short_trip,
        CAST(sum(total_rides_greater_30min) AS BIGINT) AS long_trip
 FROM hourly_usage GROUP BY 1, 2, 3
@@ -141,7 +141,7 @@ def hour_weekday_profile(facts: DataFrame) -> DataFrame:
 
 
 HOUR_WEEKDAY_PROFILE_SQL = """
-SELECT company_name, ride_dow, CAST(hour(ride_date) AS INTEGER) AS hour_of_day,
+SELECT company_name, ride_dow, CAST(hour(ride_date AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
        CAST(sum(total_rides) AS BIGINT) AS total_rides,
        CAST(sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS BIGINT) AS total_member,
        CAST(sum(CASE WHEN member = 'Casual' THEN total_rides ELSE 0 END) AS BIGINT) AS total_casual
@@ -167,7 +167,7 @@ MEMBER_SHARE_MONTHLY_SQL = """
 SELECT company_name, ride_month, member_rides, casual_rides,
        CASE WHEN member_rides + casual_rides = 0 THEN NULL
             ELSE member_rides::DOUBLE / (member_rides + casual_rides) END AS member_share
-FROM (SELECT company_name, strftime(ride_date, '%Y-%m') AS ride_month,
+FROM (SELECT company_name, strftime(ride_date AT TIME ZONE 'UTC', '%Y-%m') AS ride_month,
        CAST(sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS BIGINT) AS member_rides,
        CAST(sum(CASE WHEN member = 'Casual' THEN total_rides ELSE 0 END) AS BIGINT) AS casual_rides
       FROM hourly_usage WHERE ride_date IS NOT NULL GROUP BY 1, 2)
@@ -194,7 +194,7 @@ def yearly_growth(facts: DataFrame) -> DataFrame:
 
 
 YEARLY_GROWTH_SQL = """
-WITH y AS (SELECT company_name, CAST(year(ride_date) AS INTEGER) AS ride_year,
+WITH y AS (SELECT company_name, CAST(year(ride_date AT TIME ZONE 'UTC') AS INTEGER) AS ride_year,
                   CAST(sum(total_rides) AS BIGINT) AS total_rides
            FROM hourly_usage WHERE ride_date IS NOT NULL GROUP BY 1, 2)
 SELECT y.company_name, y.ride_year, y.total_rides, p.total_rides AS prev_rides,
@@ -215,7 +215,7 @@ def weekend_rider_mix(facts: DataFrame) -> DataFrame:
 
 
 WEEKEND_RIDER_MIX_SQL = """
-SELECT company_name, CAST(year(ride_date) AS INTEGER) AS ride_year,
+SELECT company_name, CAST(year(ride_date AT TIME ZONE 'UTC') AS INTEGER) AS ride_year,
        CASE WHEN ride_dow IN (1, 7) THEN 'weekend' ELSE 'weekday' END AS day_type,
        CAST(sum(total_rides) AS BIGINT) AS total_rides,
        CAST(sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS BIGINT) AS total_member,
@@ -241,7 +241,7 @@ def monthly_riding_hours(facts: DataFrame) -> DataFrame:
 
 
 MONTHLY_RIDING_HOURS_SQL = """
-SELECT company_name, strftime(ride_date, '%Y-%m') AS ride_month,
+SELECT company_name, strftime(ride_date AT TIME ZONE 'UTC', '%Y-%m') AS ride_month,
        CAST(sum(total_duration_hours) AS BIGINT) AS riding_hours,
        CASE WHEN sum(total_rides_under_30min) + sum(total_rides_greater_30min) = 0 THEN NULL
             ELSE sum(total_rides_greater_30min)::DOUBLE
@@ -266,8 +266,8 @@ def peak_hour_by_company_month(facts: DataFrame) -> DataFrame:
 
 
 PEAK_HOUR_BY_COMPANY_MONTH_SQL = """
-WITH h AS (SELECT company_name, strftime(ride_date, '%Y-%m') AS ride_month,
-                  CAST(hour(ride_date) AS INTEGER) AS hr, CAST(sum(total_rides) AS BIGINT) AS rides
+WITH h AS (SELECT company_name, strftime(ride_date AT TIME ZONE 'UTC', '%Y-%m') AS ride_month,
+                  CAST(hour(ride_date AT TIME ZONE 'UTC') AS INTEGER) AS hr, CAST(sum(total_rides) AS BIGINT) AS rides
            FROM hourly_usage WHERE ride_date IS NOT NULL GROUP BY 1, 2, 3)
 SELECT company_name, ride_month,
        CAST(arg_max(hr, rides * 100 - hr) AS INTEGER) AS peak_hour,
@@ -302,6 +302,27 @@ def company_year_summary(facts: DataFrame) -> DataFrame:
         .otherwise(-F.col("best.neg_m")).cast("int").alias("busiest_month"))
 
 
+COMPANY_YEAR_SUMMARY_SQL = """
+WITH m AS (
+  SELECT company_name, coalesce(CAST(year(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_year,
+         CAST(month(ride_date AT TIME ZONE 'UTC') AS INTEGER) AS m,
+         sum(total_rides) AS rides,
+         sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS mem,
+         sum(CASE WHEN member = 'Casual' THEN total_rides ELSE 0 END) AS cas,
+         sum(total_rides_under_30min) AS short_trips, sum(total_rides_greater_30min) AS long_trips,
+         sum(total_duration_hours) AS hours
+  FROM hourly_usage GROUP BY 1, 2, 3)
+SELECT company_name, ride_year, CAST(sum(rides) AS BIGINT) AS total_rides,
+       CAST(sum(mem) AS BIGINT) AS total_member, CAST(sum(cas) AS BIGINT) AS total_casual,
+       CAST(sum(short_trips) AS BIGINT) AS short_trips, CAST(sum(long_trips) AS BIGINT) AS long_trips,
+       CAST(sum(hours) AS BIGINT) AS riding_hours,
+       CASE WHEN ride_year = 0 THEN NULL
+            ELSE CAST(arg_max(m, rides * 100 - m) FILTER (WHERE m IS NOT NULL) AS INTEGER) END
+         AS busiest_month
+FROM m GROUP BY 1, 2
+"""
+
+
 def dedupe_facts(facts: DataFrame) -> DataFrame:
     """One row per distinct fact row (NULLs equal), ``copies`` = times stored."""
     cols = [c for c in facts.columns]

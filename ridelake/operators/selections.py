@@ -22,8 +22,8 @@ def year_options(facts: DataFrame) -> DataFrame:
 
 
 YEAR_OPTIONS_SQL = """
-SELECT DISTINCT CAST(coalesce(year(ride_date), 0) AS VARCHAR) AS label,
-       CAST(coalesce(year(ride_date), 0) AS BIGINT) AS value
+SELECT DISTINCT CAST(coalesce(year(ride_date AT TIME ZONE 'UTC'), 0) AS VARCHAR) AS label,
+       CAST(coalesce(year(ride_date AT TIME ZONE 'UTC'), 0) AS BIGINT) AS value
 FROM hourly_usage
 """
 
@@ -49,9 +49,9 @@ def monthly_series_for_year(facts: DataFrame, year: int | None) -> DataFrame:
 
 def monthly_series_sql(year: int) -> str:
     return f"""
-SELECT company_name AS series, CAST(coalesce(month(ride_date), 0) AS BIGINT) AS x,
+SELECT company_name AS series, CAST(coalesce(month(ride_date AT TIME ZONE 'UTC'), 0) AS BIGINT) AS x,
        CAST(sum(total_rides) AS BIGINT) AS y
-FROM hourly_usage WHERE coalesce(year(ride_date), 0) = {int(year)} GROUP BY 1, 2
+FROM hourly_usage WHERE coalesce(year(ride_date AT TIME ZONE 'UTC'), 0) = {int(year)} GROUP BY 1, 2
 """
 
 
@@ -65,7 +65,7 @@ def yearly_series_for_company(facts: DataFrame, company: str | None) -> DataFram
 def yearly_series_sql(company: str) -> str:
     name = company.replace("'", "''")
     return f"""
-SELECT company_name AS series, CAST(coalesce(year(ride_date), 0) AS BIGINT) AS x,
+SELECT company_name AS series, CAST(coalesce(year(ride_date AT TIME ZONE 'UTC'), 0) AS BIGINT) AS x,
        CAST(sum(total_rides) AS BIGINT) AS y
 FROM hourly_usage WHERE company_name = '{name}' GROUP BY 1, 2
 """
@@ -84,7 +84,7 @@ def rider_mix_series_for_company(facts: DataFrame, company: str | None) -> DataF
 def rider_mix_series_sql(company: str) -> str:
     name = company.replace("'", "''")
     return f"""
-WITH y AS (SELECT CAST(coalesce(year(ride_date), 0) AS BIGINT) AS x,
+WITH y AS (SELECT CAST(coalesce(year(ride_date AT TIME ZONE 'UTC'), 0) AS BIGINT) AS x,
   CAST(sum(CASE WHEN member = 'Member' THEN total_rides ELSE 0 END) AS BIGINT) AS m,
   CAST(sum(CASE WHEN member = 'Casual' THEN total_rides ELSE 0 END) AS BIGINT) AS c
   FROM hourly_usage WHERE company_name = '{name}' GROUP BY 1)

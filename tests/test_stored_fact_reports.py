@@ -25,13 +25,14 @@ CASES = [
     ("peak_hour_by_company_month", jobs.peak_hour_by_company_month,
      reports.PEAK_HOUR_BY_COMPANY_MONTH_SQL),
     ("year_options", jobs.year_options, selections.YEAR_OPTIONS_SQL),
+    ("company_year_summary", jobs.company_year_summary, reports.COMPANY_YEAR_SUMMARY_SQL),
     ("company_options", jobs.company_options, selections.COMPANY_OPTIONS_SQL),
 ]
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     con.execute(f"CREATE VIEW hourly_usage AS SELECT * FROM '{tables_dir}/hourly_usage.parquet'")
     return con.execute(sql).fetchall()
 
