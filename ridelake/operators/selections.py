@@ -144,3 +144,25 @@ def dashboard_start(facts: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("total_casual"),
         F.lit(None).cast("bigint").alias("total_member"), F.col("company_name").alias("label"))
     return monthly.unionByName(yearly).unionByName(rider).unionByName(years).unionByName(companies)
+
+
+# Spark SQL form of the per-company yearly series, for callers that keep
+# reports as SQL text over registered views; the company is a bound
+# parameter, never spliced into the text.
+YEARLY_SERIES_SPARK_SQL = """
+SELECT company_name AS series,
+       coalesce(CAST(year(ride_date) AS BIGINT), 0) AS x,
+       CAST(sum(total_rides) AS BIGINT) AS y
+FROM IDENTIFIER(:facts_view)
+WHERE company_name = :company
+GROUP BY 1, 2
+"""
+
+
+def yearly_series_via_sql(facts: DataFrame, company: str | None,
+                          view: str = "ridelake_hourly_facts") -> DataFrame:
+    """The yearly series of one company, run as parameterised Spark SQL."""
+    from ridelake.sources.tables import register_views
+    register_views(**{view: facts})
+    return facts.sparkSession.sql(YEARLY_SERIES_SPARK_SQL,
+                                  args={"facts_view": view, "company": company})

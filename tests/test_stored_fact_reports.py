@@ -81,3 +81,13 @@ def test_dedupe_counts_copies(spark, odd_dir):
     got = jobs.dedupe_stored_facts(spark, odd_dir)
     assert got.groupBy().sum("copies").collect()[0][0] == jobs.read_stored_facts(spark, odd_dir).count()
     assert norm(map(tuple, got.collect())) == norm(duck(odd_dir, reports.DEDUPE_STORED_FACTS_SQL))
+
+
+def test_sql_text_form_matches_dataframe_form(spark, medium_dir):
+    from ridelake.sources.tables import read_hourly_usage
+    facts = read_hourly_usage(spark, medium_dir)
+    company = "MetroCycle_Bayport"
+    a = selections.yearly_series_via_sql(facts, company)
+    b = selections.yearly_series_for_company(facts, company)
+    assert norm(map(tuple, a.collect())) == norm(map(tuple, b.collect()))
+    assert selections.yearly_series_via_sql(facts, None).count() == 0
