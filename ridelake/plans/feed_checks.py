@@ -9,7 +9,7 @@ from ridelake.session import ensure_utc, work_path
 from ridelake.sources.feed_lines import (
     FeedTables, classify_lines, feed_records, raw_trip_fields, type_trips,
 )
-from ridelake.sources.fact_store import write_table
+from ridelake.sources.fact_store import read_table_as, write_table
 from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_table
 from ridelake.plans.trip_reports import rider_classes_of, trips_of
 
@@ -37,7 +37,7 @@ def dedupe_redelivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                _files(spark, tables_dir))
     path = work_path(spark, "trips-first-delivery")
     write_table(kept, path)
-    return kept.sparkSession.read.parquet(path)
+    return read_table_as(spark, path, kept)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = feed_audit.quarantine(classify_lines(FeedTables.read(spark, tables_dir)))
     path = work_path(spark, "quarantine")
     write_table(bad, path)
-    return spark.read.parquet(path)
+    return read_table_as(spark, path, bad)
 
 
 def file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

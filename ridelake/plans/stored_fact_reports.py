@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators import reports, selections
 from ridelake.sources.tables import read_hourly_usage
 from ridelake.session import ensure_utc, work_path
+from ridelake.sources.fact_store import read_table_as
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,4 +110,4 @@ def dedupe_stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = reports.dedupe_facts(_facts(spark, tables_dir))
     path = work_path(spark, "fact-store-deduped")
     cleaned.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_table_as(spark, path, cleaned)

@@ -38,9 +38,25 @@ def write_facts(facts: DataFrame, path: str, mode: str = "append") -> None:
         raise ValueError(f"unknown fact store mode {mode!r}")
 
 
+# Declared schema of the fact store, so partition columns read back with
+# their own types rather than types guessed from folder names.
+FACT_STORE_SCHEMA = (
+    "company_name string, ride_date timestamp, ride_dow int, member string, "
+    "total_rides bigint, total_rides_under_30min bigint, total_rides_greater_30min bigint, "
+    "total_duration_hours int, total_stations bigint, total_bikes bigint, "
+    "feed string, ride_year bigint"
+)
+
+
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """Load the store; filters on feed or ride_year prune partitions."""
-    return spark.read.parquet(path)
+    return spark.read.schema(FACT_STORE_SCHEMA).parquet(path)
+
+
+def read_table_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table written from ``like`` with ``like``'s schema and column
+    order (partition columns keep their declared types)."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
