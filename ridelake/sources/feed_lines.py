@@ -99,12 +99,25 @@ def layout_fields(headers: DataFrame) -> DataFrame:
 
 def layout_catalog(headers: DataFrame) -> DataFrame:
     """One row per feed: its layouts in alphabetical order, each with its
-    fields (field, raw_header, raw_key = lower-cased raw header)."""
-    fields = layout_fields(headers).withColumn("raw_key", F.lower("raw_header"))
-    per_layout = fields.groupBy("feed", "layout").agg(
-        F.sort_array(F.collect_list(F.struct("field", "raw_key", "raw_header"))).alias("fields"))
-    return per_layout.groupBy(F.col("feed").alias("c_feed")).agg(
-        F.sort_array(F.collect_list(F.struct("layout", "fields"))).alias("layouts"))
+    fields (field, raw_key = lower-cased raw header, raw_header).
+
+    One aggregation: the feed's header rows are collected (copies removed
+    with ``array_distinct``) and grouped into layouts with array functions.
+    """
+    rows = headers.select("feed", F.struct(
+        "layout", "field", F.lower("raw_header").alias("raw_key"), "raw_header").alias("h"))
+    per_feed = rows.groupBy(F.col("feed").alias("c_feed")).agg(
+        F.array_distinct(F.collect_list("h")).alias("hs"))
+    names = F.array_sort(F.array_distinct(F.transform("hs", lambda h: h["layout"])))
+
+    def layout(name: Column) -> Column:
+        mine = F.filter("hs", lambda h: h["layout"] == name)
+        fields = F.transform(mine, lambda h: F.struct(
+            h["field"].alias("field"), h["raw_key"].alias("raw_key"),
+            h["raw_header"].alias("raw_header")))
+        return F.struct(name.alias("layout"), F.array_sort(fields).alias("fields"))
+
+    return per_feed.select("c_feed", F.transform(names, layout).alias("layouts"))
 
 
 def _count_equal(keys: Column, key: Column) -> Column:
