@@ -117,6 +117,25 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
     return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def station_rebalancing_needs(trips: DataFrame) -> DataFrame:
+    """Per company and station, how often and by how much the station runs
+    short: over its active days (a departure or arrival that day), the days
+    with more departures than arrivals, the bicycles those days lacked
+    (departures minus arrivals, summed), and the surplus on the other days.
+    Stations that are short most days are where bicycles must be added or
+    brought by staff."""
+    daily = station_daily_net_flow(trips)
+    short = F.greatest(-F.col("net_flow"), F.lit(0))
+    surplus = F.greatest(F.col("net_flow"), F.lit(0))
+    return daily.groupBy("company_name", "station").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.count_if(F.col("net_flow") < 0).alias("shortfall_days"),
+        F.sum(short).cast("bigint").alias("total_shortfall"),
+        F.sum(surplus).cast("bigint").alias("total_surplus"),
+        F.sum("departures").cast("bigint").alias("departures"),
+        F.sum("arrivals").cast("bigint").alias("arrivals"))
+
+
 def bike_monthly_usage(trips: DataFrame) -> DataFrame:
     """Trips and exact riding seconds per company, bicycle and month label."""
     use = trips.where(F.col("bike_number").isNotNull() & F.col("start_date").isNotNull())

@@ -116,8 +116,5 @@ def repeated_trip_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ta.repeated_trip_signatures(trips_of(spark, tables_dir))
 
 
-def hourly_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips per company and start hour (dated trips), a compact demand series."""
-    trips = trips_of(spark, tables_dir).where(F.col("start_date").isNotNull())
-    return trips.groupBy("company_name", F.date_trunc("hour", "start_date").alias("ride_hour")
-                         ).agg(F.count(F.lit(1)).alias("rides"))
+def station_rebalancing_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ta.station_rebalancing_needs(trips_of(spark, tables_dir))
