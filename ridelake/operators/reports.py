@@ -14,7 +14,7 @@ Conventions shared by all reports:
 
 The ``*_SQL`` constants state the same reports in plain SQL over a table
 named ``hourly_usage``; the test suite runs them on DuckDB as an independent
-reference.
+check.
 """
 
 from __future__ import annotations

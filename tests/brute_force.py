@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used only by the tests.
+"""Brute-force plain-Python implementations used only by the tests.
 
 They follow the documented semantics row by row with the standard ``csv``
 module, ``datetime`` and ``Decimal`` -- deliberately sharing no code with the

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.plans import feed_checks
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 
 def _lines(tables_dir):

@@ -1,4 +1,4 @@
-"""Trip binding from raw feed lines, checked against a row-by-row Python reference."""
+"""Trip binding from raw feed lines, checked against a row-by-row brute-force Python loader."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.facts import hourly_facts
 from ridelake.sources.feed_lines import FeedTables, classify_lines, feed_records, load_trips
 from ridelake.sources.tables import read_table
-from tests import reference_impl as ref
+from tests import brute_force as ref
 
 TRIP_COLS = ["file_id", "line_no", "feed", "company_name", "start_date", "member_type",
              "ride_duration", "start_station", "end_station", "bike_number"]
@@ -21,7 +21,7 @@ def _spark_trips(spark, tables_dir):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_trips_match_reference(spark, request, which):
+def test_trips_match_brute_force(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     got = _spark_trips(spark, tables_dir)
     expected = {(t["file_id"], t["line_no"]): tuple(t[c] for c in TRIP_COLS)
@@ -42,7 +42,7 @@ def test_every_data_line_is_a_trip_or_set_aside(spark, small_dir):
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_hourly_facts_match_reference(spark, request, which):
+def test_hourly_facts_match_brute_force(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     classes_df = read_table(spark, tables_dir, "rider_classes")
     classes = {r.member_label: r.rider_class for r in classes_df.collect()}

@@ -1,4 +1,4 @@
-"""Stored-fact reports compared with their reference SQL run on DuckDB."""
+"""Stored-fact reports compared with the same reports written as DuckDB SQL."""
 
 from __future__ import annotations
 
