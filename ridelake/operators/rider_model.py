@@ -1,10 +1,12 @@
 """Member-versus-casual classifier from trip features (Spark ML).
 
-Features use only the company, start time, duration and stations: company
-(one-hot), hour of day and weekday (one-hot), month (one-hot), log duration
-with a missing-duration flag, and whether the trip returned to its start.
-A logistic regression is fitted with Spark ML on labelled trips outside the
-held-out fold; every trip then gets ``p_casual`` and a predicted class.
+Features use only the company, start time, duration and stations. Riding
+habits differ by city, so the categorical features are crossed with the
+company: company x hour of day, company x weekday, company x duration band
+(quarter steps of log duration) and company x round trip, plus month,
+log duration and a missing-duration flag. A logistic regression is fitted
+with Spark ML on labelled trips outside the held-out fold; every trip then
+gets ``p_casual`` and a predicted class.
 Training and scoring are distributed; only model coefficients reach the
 driver.
 """
@@ -28,9 +30,12 @@ def held_out(trips: DataFrame) -> Column:
     return F.pmod(F.col("file_id") + F.col("line_no"), F.lit(HOLDOUT_MODULUS)) == 0
 
 
+CROSSED = ("company_name", "c_hour", "c_dow", "c_duration", "c_round_trip")
+
+
 def trip_features(trips: DataFrame) -> DataFrame:
     d = F.col("ride_duration").cast("double")
-    return trips.select(
+    base = trips.select(
         "file_id", "line_no", "company_name", "rider_class",
         F.coalesce(F.hour("start_date"), F.lit(24)).cast("double").alias("hour"),
         F.coalesce(F.dayofweek("start_date"), F.lit(0)).cast("double").alias("dow"),
@@ -42,20 +47,29 @@ def trip_features(trips: DataFrame) -> DataFrame:
         .alias("round_trip"),
         F.when(F.col("rider_class") == CASUAL, 1.0).when(F.col("rider_class") == MEMBER, 0.0)
         .alias("label"))
+    band = F.when(F.col("no_duration") == 1, F.lit(-1)).otherwise(
+        F.floor(F.col("log_duration") * 4)).cast("int")
+
+    def cross(col) -> Column:
+        return F.concat_ws("|", F.col("company_name"), col.cast("int").cast("string"))
+
+    return base.select(
+        "*", cross(F.col("hour")).alias("c_hour"), cross(F.col("dow")).alias("c_dow"),
+        cross(band).alias("c_duration"), cross(F.col("round_trip") * 2).alias("c_round_trip"))
 
 
 def _pipeline() -> Pipeline:
-    company = StringIndexer(inputCol="company_name", outputCol="company_ix",
-                            handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["company_ix", "hour", "dow", "month"],
-                           outputCols=["company_vec", "hour_vec", "dow_vec", "month_vec"],
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
+                for c in CROSSED]
+    onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in CROSSED] + ["month"],
+                           outputCols=[f"{c}_vec" for c in CROSSED] + ["month_vec"],
                            handleInvalid="keep")
     assemble = VectorAssembler(
-        inputCols=["company_vec", "hour_vec", "dow_vec", "month_vec", "log_duration",
-                   "no_duration", "round_trip"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                            regParam=1e-4)
-    return Pipeline(stages=[company, onehot, assemble, lr])
+        inputCols=[f"{c}_vec" for c in CROSSED] + ["month_vec", "log_duration", "no_duration",
+                                                   "round_trip"], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                            regParam=1e-3)
+    return Pipeline(stages=[*indexers, onehot, assemble, lr])
 
 
 def fit_and_score(classed_trips: DataFrame) -> tuple[DataFrame, DataFrame]:
