@@ -48,3 +48,21 @@ def test_export_to_embedded_database(spark, small_dir):
     exported = loads.export_facts_to_database(spark, small_dir)
     built = loads.build_hourly_facts(spark, small_dir).drop("feed")
     assert _same(exported, built)
+
+
+def test_jdbc_range_read_returns_each_row_once(spark, small_dir):
+    import uuid
+
+    from ridelake.sources.jdbc import JdbcTarget, read_jdbc, write_jdbc
+    facts = loads.build_hourly_facts(spark, small_dir).drop("feed")
+    # A private in-memory embedded database of this JVM, made for the test.
+    target = JdbcTarget(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true",
+                        table="FACTS", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    write_jdbc(facts, target)
+    hi = facts.agg(F.max("total_rides")).collect()[0][0]
+    back = read_jdbc(spark, target, partition_column="TOTAL_RIDES", lower=1, upper=hi,
+                     num_partitions=4)
+    assert back.rdd.getNumPartitions() > 1
+    assert back.count() == facts.count()
+    assert back.agg(F.sum("TOTAL_RIDES")).collect()[0][0] == facts.agg(
+        F.sum("total_rides")).collect()[0][0]
