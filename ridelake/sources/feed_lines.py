@@ -237,17 +237,20 @@ def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> Da
         text = F.col(col)
         return F.when(cast, integer_id(text)).otherwise(normalize_id(text))
 
-    typed = raw.select(F.inline(F.array(F.struct(
+    # Identifying columns pass through the generator untouched (so filters on
+    # feed, company or file reach the scan); the typed fields come out of it.
+    typed = raw.select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("int").alias("line_no"),
-        F.col("feed").alias("feed"), F.col("company_name").alias("company_name"),
-        parse_start_time(F.col("raw_start_date")).alias("start_date"),
-        F.col("raw_member_type").alias("member_type"),
-        duration.alias("ride_duration"),
-        ident("raw_start_station", cast_stations).alias("start_station"),
-        ident("raw_end_station", cast_stations).alias("end_station"),
-        ident("raw_bike_number", cast_bike).alias("bike_number"),
-    ))))
+        "feed", "company_name",
+        F.inline(F.array(F.struct(
+            parse_start_time(F.col("raw_start_date")).alias("start_date"),
+            F.col("raw_member_type").alias("member_type"),
+            duration.alias("ride_duration"),
+            ident("raw_start_station", cast_stations).alias("start_station"),
+            ident("raw_end_station", cast_stations).alias("end_station"),
+            ident("raw_bike_number", cast_bike).alias("bike_number"),
+        ))))
     return typed
 
 
