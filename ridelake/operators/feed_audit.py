@@ -138,7 +138,7 @@ def header_layout_by_file(lines: DataFrame, registry: DataFrame, headers: DataFr
     the chosen layout and where its header column sits (NULLs when no layout
     fits or the file has no header line)."""
     clean = distinct_lines(lines)
-    files = clean.select("file_id", "feed").distinct()
+    files = lines.select("file_id", "feed").distinct()
     files = files.join(registry.select("feed"), "feed", "left_semi")
     bound = file_bindings(file_headers(clean), headers).select(
         "file_id", "layout", "header_fields", "_chosen",
@@ -161,11 +161,11 @@ INTEGER = r"^[+-]?\d+$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
-def infer_column_types(records: DataFrame, record_feeds: DataFrame) -> DataFrame:
+def infer_column_types(records: DataFrame) -> DataFrame:
     """Inferred type per feed and lower-cased column name over the column's
-    non-NULL values: int, bigint, double, timestamp or string."""
-    vals = records.join(record_feeds, "file_id").select(
-        "feed", F.lower("column_name").alias("column_name"), "value")
+    non-NULL values: int, bigint, double, timestamp or string. ``records``
+    are feed records carrying their line's ``feed``."""
+    vals = records.select("feed", F.lower("column_name").alias("column_name"), "value")
     v = F.col("value")
     present = v.isNotNull()
     is_int = v.rlike(INTEGER) & v.try_cast("int").isNotNull()

@@ -78,5 +78,4 @@ def read_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_feed_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     lines = read_table(spark, tables_dir, FEED_LINES, ["file_id", "line_no", "feed", "line"])
-    feeds = lines.select("file_id", "feed").distinct()
-    return feed_audit.infer_column_types(feed_records(lines), feeds)
+    return feed_audit.infer_column_types(feed_records(lines, keep_feed=True))

@@ -269,29 +269,32 @@ def raw_trip_fields(tables: FeedTables) -> DataFrame:
     )
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
+def feed_records(lines: DataFrame, keep_feed: bool = False) -> DataFrame:
     """Generic CSV records: one row per field of every data line whose field
     count equals its file's header width, named by that file's header.
 
-    Columns: file_id, line_no, position (1-based), column_name, value.
+    Columns: file_id, line_no, position (1-based), column_name, value (and
+    the line's feed when ``keep_feed``).
     """
     clean = distinct_lines(lines)
     heads = file_headers(clean).select("file_id", "header_fields", "header_width")
     data = clean.where((F.col("line_no") > 1) & (F.col("text") != ""))
     joined = data.join(heads, "file_id")
     values = split_unquoted(F.col("text"))
-    rows = joined.select("file_id", "line_no", "header_fields", "header_width",
+    rows = joined.select("file_id", "line_no", "feed", "header_fields", "header_width",
                          values.alias("values"))
     rows = rows.where(F.size("values") == F.col("header_width"))
     zipped = rows.select(
-        "file_id", "line_no",
+        "file_id", "line_no", "feed",
         F.posexplode(F.arrays_zip(F.col("header_fields").alias("n"),
                                   F.col("values").alias("v"))).alias("pos0", "nv"),
     )
-    return zipped.select(
+    out = zipped.select(
         F.col("file_id").cast("bigint"),
         F.col("line_no").cast("int"),
         (F.col("pos0") + 1).cast("int").alias("position"),
         F.col("nv.n").alias("column_name"),
         empty_to_null(F.col("nv.v")).alias("value"),
+        "feed",
     )
+    return out if keep_feed else out.drop("feed")
