@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridelake.operators import trip_analytics as ta
 from ridelake.operators.facts import hourly_facts, ordered_facts
