@@ -213,13 +213,8 @@ class TypingOptions:
     thousands_separator_feeds: tuple[str, ...] = ()
 
 
-def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
-    """Canonical typed trips from lines that bind (reason NULL)."""
-    ok = bound.where(F.col("reason").isNull())
-    raw = ok.select(
-        "file_id", "line_no", "feed", "company_name", "parse_mode",
-        *[_field(f"pos_{f}").alias(f"raw_{f}") for f in CANONICAL_FIELDS],
-    )
+def _typed(raw: DataFrame, options: TypingOptions, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Type the six raw fields of ``raw`` (see ``_raw_fields``)."""
     if options.thousands_separator_feeds:
         raw = raw.withColumn("raw_ride_duration", F.when(
             F.col("feed").isin(*options.thousands_separator_feeds)
@@ -239,10 +234,10 @@ def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> Da
 
     # Identifying columns pass through the generator untouched (so filters on
     # feed, company or file reach the scan); the typed fields come out of it.
-    typed = raw.select(
+    return raw.select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("int").alias("line_no"),
-        "feed", "company_name",
+        "feed", "company_name", *carry,
         F.inline(F.array(F.struct(
             parse_start_time(F.col("raw_start_date")).alias("start_date"),
             F.col("raw_member_type").alias("member_type"),
@@ -251,7 +246,35 @@ def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> Da
             ident("raw_end_station", cast_stations).alias("end_station"),
             ident("raw_bike_number", cast_bike).alias("bike_number"),
         ))))
-    return typed
+
+
+def _raw_fields(bound: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return bound.select(
+        "file_id", "line_no", "feed", "company_name", "parse_mode", *carry,
+        *[_field(f"pos_{f}").alias(f"raw_{f}") for f in CANONICAL_FIELDS],
+    )
+
+
+def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
+    """Canonical typed trips from lines that bind (reason NULL)."""
+    return _typed(_raw_fields(bound.where(F.col("reason").isNull())), options)
+
+
+def line_outcomes(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
+    """Every classified data line once, without filtering: the trip columns
+    (NULL for a line set aside), ``reason`` and the stored ``line`` (NULL for
+    a trip), and ``outcome`` = ``trip`` or ``set_aside``. Lets one pass over
+    the lines feed both the trip table and the quarantine."""
+    typed = _typed(_raw_fields(bound, carry=("reason", "line")), options,
+                   carry=("reason", "line"))
+    is_trip = F.col("reason").isNull()
+    trip_cols = ("start_date", "member_type", "ride_duration", "start_station",
+                 "end_station", "bike_number")
+    return typed.select(
+        "file_id", "line_no", "feed",
+        *[F.when(is_trip, F.col(c)).alias(c) for c in ("company_name", *trip_cols)],
+        "reason", F.when(~is_trip, F.col("line")).alias("line"),
+        F.when(is_trip, F.lit("trip")).otherwise(F.lit("set_aside")).alias("outcome"))
 
 
 def load_trips(tables: FeedTables, partitions: int | None = None,
@@ -262,11 +285,7 @@ def load_trips(tables: FeedTables, partitions: int | None = None,
 
 def raw_trip_fields(tables: FeedTables) -> DataFrame:
     """Binding lines with their six fields as unquoted text (before typing)."""
-    ok = classify_lines(tables).where(F.col("reason").isNull())
-    return ok.select(
-        "file_id", "line_no", "feed", "company_name", "parse_mode",
-        *[_field(f"pos_{f}").alias(f"raw_{f}") for f in CANONICAL_FIELDS],
-    )
+    return _raw_fields(classify_lines(tables).where(F.col("reason").isNull()))
 
 
 def feed_records(lines: DataFrame, keep_feed: bool = False) -> DataFrame:
