@@ -83,27 +83,31 @@ def quarantine(classified: DataFrame) -> DataFrame:
                       "feed", "reason", "line")
 
 
-def file_load_audit(files: DataFrame, classified: DataFrame, trips: DataFrame) -> DataFrame:
+def file_load_audit(files: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per delivered file: data lines, trips, lines set aside, and trips
-    lacking a start time or duration. Files without lines report zeros."""
-    lines = classified.groupBy("file_id").agg(
+    lacking a start time or duration. Files without lines report zeros.
+
+    ``outcomes`` are the per-line outcomes of a load (one row per distinct
+    data line with its typed trip columns and ``outcome``), so the whole
+    reconciliation is one aggregation over one binding of the lines.
+    """
+    trip = F.col("outcome") == "trip"
+    per_file = outcomes.groupBy(F.col("file_id").alias("o_file")).agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reason").isNull()).alias("trips_bound"),
-        F.count_if(F.col("reason").isNotNull()).alias("set_aside"))
-    nulls = trips.groupBy(F.col("file_id").alias("t_file")).agg(
-        F.count_if(F.col("start_date").isNull()).alias("null_start_date"),
-        F.count_if(F.col("ride_duration").isNull()).alias("null_duration"))
-    joined = (files.select("file_id", "feed", "received_at")
-              .join(lines, "file_id", "left")
-              .join(nulls, F.col("file_id") == F.col("t_file"), "left"))
+        F.count_if(trip).alias("trips"),
+        F.count_if(~trip).alias("set_aside"),
+        F.count_if(trip & F.col("start_date").isNull()).alias("null_start_date"),
+        F.count_if(trip & F.col("ride_duration").isNull()).alias("null_duration"))
+    joined = files.select("file_id", "feed", "received_at").join(
+        per_file, F.col("file_id") == F.col("o_file"), "left")
 
     def zero(c: str):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
     return joined.select(
         F.col("file_id").cast("bigint"), "feed", F.col("received_at").cast("timestamp"),
-        zero("data_lines"), F.coalesce("trips_bound", F.lit(0)).cast("bigint").alias("trips"),
-        zero("set_aside"), zero("null_start_date"), zero("null_duration"))
+        zero("data_lines"), zero("trips"), zero("set_aside"), zero("null_start_date"),
+        zero("null_duration"))
 
 
 def feed_quality_summary(trips: DataFrame, rider_classes: DataFrame) -> DataFrame:

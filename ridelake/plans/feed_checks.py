@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators import feed_audit
 from ridelake.session import ensure_utc, work_path
 from ridelake.sources.feed_lines import (
-    FeedTables, classify_lines, feed_records, raw_trip_fields, type_trips,
+    FeedTables, classify_lines, feed_records, line_outcomes, raw_trip_fields,
 )
 from ridelake.sources.fact_store import read_table_as, write_table
 from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_table
@@ -51,9 +51,8 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    classified = classify_lines(FeedTables.read(spark, tables_dir))
-    return feed_audit.file_load_audit(_files(spark, tables_dir), classified,
-                                      type_trips(classified))
+    outcomes = line_outcomes(classify_lines(FeedTables.read(spark, tables_dir)))
+    return feed_audit.file_load_audit(_files(spark, tables_dir), outcomes)
 
 
 def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
