@@ -76,6 +76,28 @@ def late_files(trips: DataFrame, files: DataFrame, max_lag_days: int = 31) -> Da
     return out.where(F.col("lag_days") > max_lag_days)
 
 
+def feed_delivery_delay(trips: DataFrame, files: DataFrame) -> DataFrame:
+    """Delivery delay per feed and covered month.
+
+    A file covers the month of its latest trip start; its delay is the whole
+    days from the end of that month to its arrival (negative if it arrived
+    before the month ended). Per feed and covered month: files delivered,
+    and the median (exact, by percentile) and longest delay.
+    """
+    latest = trips.where(F.col("start_date").isNotNull()).groupBy("file_id").agg(
+        F.max("start_date").alias("latest_start"))
+    month_start = F.date_trunc("month", F.col("latest_start"))
+    month_end = F.add_months(month_start, 1).cast("timestamp")
+    per_file = latest.join(files.select("file_id", "feed", "received_at"), "file_id").select(
+        "feed", F.date_format("latest_start", "yyyy-MM").alias("covered_month"),
+        F.floor((F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(month_end))
+                / F.lit(MICROS_PER_DAY)).cast("bigint").alias("delay_days"))
+    return per_file.groupBy("feed", "covered_month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.median("delay_days").cast("double").alias("median_delay_days"),
+        F.max("delay_days").alias("max_delay_days"))
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Data lines that give no trip, with the first reason; line as stored."""
     bad = classified.where(F.col("reason").isNotNull())

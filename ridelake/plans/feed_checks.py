@@ -31,6 +31,10 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_audit.late_files(trips_of(spark, tables_dir), _files(spark, tables_dir))
 
 
+def feed_delivery_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.feed_delivery_delay(trips_of(spark, tables_dir), _files(spark, tables_dir))
+
+
 def dedupe_redelivered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips of first deliveries, written as a trip table and read back."""
     kept = feed_audit.dedupe_redelivered_trips(trips_of(spark, tables_dir),

@@ -157,3 +157,21 @@ def test_infer_column_types(spark, small_dir):
 
     exp = {k: (kind(vs), sum(v is not None for v in vs)) for k, vs in values.items()}
     assert got == exp
+
+
+def test_feed_delivery_delay(spark, small_dir):
+    import statistics
+    files = _files(small_dir).set_index("file_id")
+    latest = {}
+    for t in ref.load_trips(small_dir):
+        if t["start_date"] is not None:
+            cur = latest.get(t["file_id"])
+            latest[t["file_id"]] = t["start_date"] if cur is None else max(cur, t["start_date"])
+    groups = defaultdict(list)
+    for fid, ts in latest.items():
+        end = dt.datetime(ts.year + ts.month // 12, ts.month % 12 + 1, 1)
+        delay = (files.loc[fid, "received_at"].to_pydatetime() - end) // dt.timedelta(days=1)
+        groups[(files.loc[fid, "feed"], ts.strftime("%Y-%m"))].append(delay)
+    got = {(r.feed, r.covered_month): (r.files, r.median_delay_days, r.max_delay_days)
+           for r in feed_checks.feed_delivery_delay(spark, small_dir).collect()}
+    assert got == {k: (len(v), float(statistics.median(v)), max(v)) for k, v in groups.items()}
