@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.plans import feed_checks
+from ridelake.plans import feed_audits
 from tests import brute_force as ref
 
 
@@ -27,7 +27,7 @@ def _files(tables_dir):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_every_line_is_a_trip_or_quarantined(spark, request, which):
     d = request.getfixturevalue(which)
-    q = feed_checks.quarantine_bad_lines(spark, d)
+    q = feed_audits.quarantine_bad_lines(spark, d)
     trips = {(t["file_id"], t["line_no"]) for t in ref.load_trips(d)}
     bad = {(r.file_id, r.line_no): r.reason for r in q.collect()}
     lines = _lines(d)
@@ -46,7 +46,7 @@ def test_every_line_is_a_trip_or_quarantined(spark, request, which):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_file_load_audit_reconciles(spark, request, which):
     d = request.getfixturevalue(which)
-    audit = {r.file_id: r for r in feed_checks.file_load_audit(spark, d).collect()}
+    audit = {r.file_id: r for r in feed_audits.file_load_audit(spark, d).collect()}
     files = _files(d)
     assert set(audit) == set(int(x) for x in files.file_id)
     trips = ref.load_trips(d)
@@ -62,18 +62,18 @@ def test_file_load_audit_reconciles(spark, request, which):
 
 def test_catalog_redelivered_and_first_delivery(spark, odd_dir):
     files = _files(odd_dir)
-    cat = {r.feed: r for r in feed_checks.feed_catalog(spark, odd_dir).collect()}
+    cat = {r.feed: r for r in feed_audits.feed_catalog(spark, odd_dir).collect()}
     reg = pd.read_parquet(f"{odd_dir}/feed_registry.parquet")
     assert set(cat) == set(reg.feed) | set(files.feed)
     for feed, g in files.groupby("feed"):
         assert cat[feed].files == len(g) and cat[feed].objects == g.object_key.nunique()
-    red = {(r.feed, r.object_key): r for r in feed_checks.redelivered_files(spark, odd_dir).collect()}
+    red = {(r.feed, r.object_key): r for r in feed_audits.redelivered_files(spark, odd_dir).collect()}
     for (feed, key), g in files.groupby(["feed", "object_key"]):
         if len(g) > 1:
             assert red[(feed, key)].file_ids == sorted(int(x) for x in g.file_id)
         else:
             assert (feed, key) not in red
-    kept = {r.file_id for r in feed_checks.dedupe_redelivered_trips(spark, odd_dir)
+    kept = {r.file_id for r in feed_audits.dedupe_redelivered_trips(spark, odd_dir)
             .select("file_id").distinct().collect()}
     first = set()
     for _, g in files.groupby(["feed", "object_key"]):
@@ -94,23 +94,23 @@ def test_late_files(spark, small_dir):
         lag = (files.loc[fid, "received_at"].to_pydatetime() - ts) // dt.timedelta(days=1)
         if lag > 31:
             exp.add((fid, lag))
-    got = {(r.file_id, r.lag_days) for r in feed_checks.late_files(spark, small_dir).collect()}
+    got = {(r.file_id, r.lag_days) for r in feed_audits.late_files(spark, small_dir).collect()}
     assert got == exp
 
 
 def test_unparsed_start_times_and_label_audit(spark, small_dir):
     got = {(r.feed, r.raw_start): r.trips for r in
-           feed_checks.unparsed_start_times(spark, small_dir).collect()}
+           feed_audits.unparsed_start_times(spark, small_dir).collect()}
     assert all(ref.parse_time(raw) is None for _, raw in got)
     n_null = sum(1 for t in ref.load_trips(small_dir) if t["start_date"] is None)
     assert sum(got.values()) == n_null
-    q = feed_checks.feed_quality_summary(spark, small_dir).collect()
+    q = feed_audits.feed_quality_summary(spark, small_dir).collect()
     assert sum(r.null_start_date for r in q) == n_null
     assert sum(r.trips for r in q) == len(ref.load_trips(small_dir))
 
 
 def test_header_layout_matches_binding(spark, odd_dir):
-    hl = feed_checks.header_layout_by_file(spark, odd_dir)
+    hl = feed_audits.header_layout_by_file(spark, odd_dir)
     assert hl.groupBy("file_id").count().where(F.col("count") != 6).count() == 0
     bound_files = {t["file_id"] for t in ref.load_trips(odd_dir)}
     with_layout = {r.file_id for r in hl.where(F.col("layout").isNotNull()).select("file_id")
@@ -122,7 +122,7 @@ def test_header_layout_matches_binding(spark, odd_dir):
 
 def test_infer_column_types(spark, small_dir):
     got = {(r.feed, r.column_name): (r.inferred_type, r.non_null) for r in
-           feed_checks.infer_feed_column_types(spark, small_dir).collect()}
+           feed_audits.infer_feed_column_types(spark, small_dir).collect()}
     lines = _lines(small_dir)
     values = defaultdict(list)
     for fid, g in lines.groupby("file_id"):
@@ -173,5 +173,5 @@ def test_feed_delivery_delay(spark, small_dir):
         delay = (files.loc[fid, "received_at"].to_pydatetime() - end) // dt.timedelta(days=1)
         groups[(files.loc[fid, "feed"], ts.strftime("%Y-%m"))].append(delay)
     got = {(r.feed, r.covered_month): (r.files, r.median_delay_days, r.max_delay_days)
-           for r in feed_checks.feed_delivery_delay(spark, small_dir).collect()}
+           for r in feed_audits.feed_delivery_delay(spark, small_dir).collect()}
     assert got == {k: (len(v), float(statistics.median(v)), max(v)) for k, v in groups.items()}
