@@ -189,7 +189,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             file.close()
 
     order = ("archive", "frame", "start")
-    wanted = index.select(*order, "length").repartition("archive", F.floor(F.col("frame") / 16))
+    # A stated number, since these few bytes stand for whole frames and must not be coalesced.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = index.select(*order, "length").repartition(tasks, "archive", F.floor(F.col("frame") / 4))
     return wanted.sortWithinPartitions(*order).mapInPandas(read, RECORD_SCHEMA)
 
 
