@@ -156,8 +156,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     found = probing.groupBy(by).cogroup(filed.groupBy(by)).applyInArrow(
         search, "point bigint, found array<struct<distance:double,point:bigint>>")
     # At most tables x probes lists of k + 1 for each query (times a large bucket's pieces).
-    best = found.groupBy("point").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list("found")))), 1, k + 1).alias("found"))
+    # Sorting puts what several buckets gave side by side.
+    ranked = found.groupBy("point").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    best = ranked.select("point", F.slice(F.expr(
+        "filter(found, (x, i) -> i = 0 OR x.point <> found[greatest(i - 1, 0)].point)"), 1, k + 1).alias("found"))
     members = best.select("point", F.explode("found").alias("near")).join(
         points.select(F.col("point").alias("near_point"), "members"), F.expr("near.point = near_point"))
     ranked = members.select("point", F.explode(F.transform("members", lambda m: F.struct(
