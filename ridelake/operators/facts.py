@@ -21,11 +21,12 @@ stations and bicycles active in one hour. ``distinct="count"`` uses
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.calendar import ride_dow, ride_hour
 from ridelake.functions.riders import class_lookup, member_or_label, with_rider_class
+from ridelake.session import cut_lineage
 
 SHORT_TRIP_LIMIT_SECONDS = 1800
 SECONDS_PER_HOUR = 3600
@@ -141,12 +142,13 @@ def with_sequence(ordered: DataFrame, name: str) -> DataFrame:
     Uses ``monotonically_increasing_id`` (partition index in the upper bits)
     plus per-partition row counts: one small aggregate of (partition, count)
     turns ids into exact positions without funnelling rows through one task.
+    The sorted rows are stored with their ids first, since sorting again could
+    cut the partitions at other rows than those that were counted.
     """
-    with_id = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    with_id = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     with_part = with_id.withColumn("_part", F.shiftright(F.col("_mid"), 33))
     counts = with_part.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    from pyspark.sql import Window
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     joined = with_part.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.riders import CASUAL, MEMBER
+from ridelake.session import cut_lineage
 
 HOLDOUT_MODULUS = 5
 
@@ -59,8 +60,8 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CROSSED]
+    indexer = StringIndexer(inputCols=list(CROSSED), outputCols=[f"{c}_ix" for c in CROSSED],
+                            handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in CROSSED] + ["month"],
                            outputCols=[f"{c}_vec" for c in CROSSED] + ["month_vec"],
                            handleInvalid="keep")
@@ -69,38 +70,37 @@ def _pipeline() -> Pipeline:
                                                    "round_trip"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                             regParam=1e-3)
-    return Pipeline(stages=[*indexers, onehot, assemble, lr])
+    return Pipeline(stages=[indexer, onehot, assemble, lr])
 
 
 def fit_and_score(classed_trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train on labelled non-held-out trips; score every trip.
 
     ``classed_trips`` carries canonical trip columns plus ``rider_class``.
-    Returns (predictions, features) where predictions has file_id, line_no,
-    predicted_class and p_casual.
+    Returns (predictions, scored) where predictions has file_id, line_no,
+    predicted_class and p_casual, and scored the features beside them. The
+    features are stored, so fitting and scoring don't load the trips again.
     """
-    feats = trip_features(classed_trips)
+    feats = cut_lineage(trip_features(classed_trips))
     train = feats.where(F.col("label").isNotNull() & ~held_out(feats))
     model = _pipeline().fit(train)
-    scored = model.transform(feats)
     p = vector_to_array("probability")[1]
-    preds = scored.select(
-        F.col("file_id").cast("bigint"), F.col("line_no").cast("int"),
-        F.when(p > 0.5, F.lit(CASUAL)).otherwise(F.lit(MEMBER)).alias("predicted_class"),
-        p.cast("double").alias("p_casual"))
-    return preds, feats
+    scored = model.transform(feats).withColumn("p_casual", p.cast("double")).withColumn(
+        "predicted_class", F.when(F.col("p_casual") > 0.5, F.lit(CASUAL)).otherwise(F.lit(MEMBER)))
+    preds = scored.select(F.col("file_id").cast("bigint"), F.col("line_no").cast("int"),
+                          "predicted_class", "p_casual")
+    return preds, scored
 
 
-def holdout_report(feats: DataFrame, preds: DataFrame) -> DataFrame:
+def holdout_report(scored: DataFrame) -> DataFrame:
     """Held-out accuracy of the model beside the per-company majority class
     of the training trips."""
-    train = feats.where(F.col("label").isNotNull() & ~held_out(feats))
+    train = scored.where(F.col("label").isNotNull() & ~held_out(scored))
     majority = train.groupBy("company_name").agg(
         F.avg("label").alias("casual_rate")).select(
         F.col("company_name").alias("m_company"),
         F.when(F.col("casual_rate") > 0.5, 1.0).otherwise(0.0).alias("majority"))
-    test = feats.where(F.col("label").isNotNull() & held_out(feats)).join(
-        preds, ["file_id", "line_no"]).join(
+    test = scored.where(F.col("label").isNotNull() & held_out(scored)).join(
         majority, F.col("company_name") == F.col("m_company"), "left")
     pred_label = F.when(F.col("predicted_class") == CASUAL, 1.0).otherwise(0.0)
     return test.agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.calendar import year_or_zero
 from ridelake.functions.riders import CASUAL, MEMBER
 from ridelake.operators.reports import monthly_rider_mix, monthly_rides, yearly_rides
+from ridelake.session import cut_lineage
 
 
 def year_options(facts: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def dashboard_start(facts: DataFrame) -> DataFrame:
     number the other frames need, so the yearly totals and option lists are
     derived from that small aggregate instead of re-reading the facts.
     """
-    mix = monthly_rider_mix(facts)
+    mix = cut_lineage(monthly_rider_mix(facts))
     monthly = mix.select(
         F.lit("monthly_rides").alias("frame"), "company_name", "ride_year",
         F.coalesce("ride_month", F.lit(0).cast("bigint")).alias("ride_month"),

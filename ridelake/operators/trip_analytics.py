@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.calendar import month_label, month_or_zero, year_or_zero
 from ridelake.functions.riders import CASUAL, MEMBER, member_or_label, with_rider_class
+from ridelake.operators.facts import rounded_hours
+from ridelake.session import cut_lineage
+from ridelake.sources.tables import register_views
 
 # Salt buckets for two-phase top-k: each bucket keeps its own top k first.
 TOP_K_SALT_BUCKETS = 64
@@ -156,14 +159,21 @@ def fleet_size_monthly(trips: DataFrame) -> DataFrame:
         F.count_distinct("bike_number").alias("bikes"), F.count(F.lit(1)).alias("trips"))
 
 
-def fleet_size_monthly_approx(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct bicycles per company and month.
+# Two to this power registers: a standard error below 1%.
+SKETCH_SIZE = 14
 
-    Register sketches merge with max, so the estimate does not depend on row
-    order or partitioning; with rsd 1% a 5% error is five standard errors.
-    """
+
+def _estimated(column: str) -> Column:
+    """Estimated distinct values by a mergeable sketch, which lists the values
+    of small groups and is therefore near exact for them."""
+    sketch = F.hll_sketch_agg(F.col(column).cast("string"), F.lit(SKETCH_SIZE))
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
+def fleet_size_monthly_approx(trips: DataFrame) -> DataFrame:
+    """Estimated distinct bicycles per company and month."""
     return trips.groupBy(*_month_keys(trips)).agg(
-        F.approx_count_distinct("bike_number", rsd).cast("double").alias("approx_bikes"),
+        _estimated("bike_number").alias("approx_bikes"),
         F.count(F.lit(1)).alias("trips"))
 
 
@@ -178,10 +188,10 @@ def active_stations_monthly(trips: DataFrame) -> DataFrame:
         F.count_distinct("station").alias("stations"))
 
 
-def active_stations_monthly_approx(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct stations per company and month."""
+def active_stations_monthly_approx(trips: DataFrame) -> DataFrame:
+    """Estimated distinct stations per company and month."""
     return _both_stations(trips).groupBy("company_name", "ride_year", "ride_month").agg(
-        F.approx_count_distinct("station", rsd).cast("double").alias("approx_stations"))
+        _estimated("station").alias("approx_stations"))
 
 
 def duration_histogram(trips: DataFrame, rider_classes: DataFrame) -> DataFrame:
@@ -332,3 +342,52 @@ def repeated_trip_signatures(trips: DataFrame) -> DataFrame:
     agg = use.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("copies"),
                                       F.count_distinct("file_id").alias("files"))
     return agg.where(F.col("files") >= 2)
+
+
+def trip_speed_outliers(trips: DataFrame, share: int = 5) -> DataFrame:
+    """Trips that took less than one ``share``-th of their route's median duration.
+
+    Such trips point to wrong clocks. A route is a company's ordered pair of
+    different stations; its median (the lower one of an even count) is taken
+    over durations above zero. The trips are stored once, since both the medians
+    and the comparison read them.
+    """
+    route = ["company_name", "start_station", "end_station"]
+    ridden = cut_lineage(trips.where(F.col("start_station") != F.col("end_station")).where(
+        F.col("ride_duration").isNotNull()).select(
+        "file_id", "line_no", "feed", *route, "ride_duration"))
+    typical = ridden.where("ride_duration > 0").groupBy(*route).agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ride_duration)")
+        .cast("decimal(18,3)").alias("typical_duration"), F.count(F.lit(1)).alias("pair_trips"))
+    return ridden.join(typical, route).where(
+        F.col("ride_duration") * share < F.col("typical_duration")).select(
+        "file_id", "line_no", "feed", *route, "ride_duration", "typical_duration", "pair_trips")
+
+
+RIDE_MEASURES_SQL = """
+SELECT CAST(IDENTIFIER(:column) AS STRING) AS column_value,
+       count(*) AS total_rides,
+       count_if(ride_duration <= 1800) AS total_rides_under_30min,
+       count_if(ride_duration > 1800) AS total_rides_greater_30min,
+       sum(ride_duration) AS duration_sum,
+       count(DISTINCT start_station) + count(DISTINCT end_station) AS total_stations,
+       count(DISTINCT bike_number) AS total_bikes
+FROM trips
+WHERE company_name = :company
+GROUP BY IDENTIFIER(:column)
+"""
+
+
+def ride_measures_by_sql(trips: DataFrame, company: str | None, column: str) -> DataFrame:
+    """The six hourly-fact measures of a company's trips per value of ``column``.
+
+    Registers the trips as the view ``trips`` and passes both parameters to one
+    SQL text, which an analyst can change; quotes in a company name are text. A
+    column that trips don't have raises an error."""
+    if column.lower() not in (c.lower() for c in trips.columns):
+        raise ValueError(f"trips have no column {column!r}")
+    register_views(trips=trips)
+    measured = trips.sparkSession.sql(RIDE_MEASURES_SQL, args={"company": company, "column": column})
+    return measured.select(
+        "column_value", "total_rides", "total_rides_under_30min", "total_rides_greater_30min",
+        rounded_hours(F.col("duration_sum")).alias("total_duration_hours"), "total_stations", "total_bikes")

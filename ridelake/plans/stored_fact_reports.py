@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import reports, selections
 from ridelake.sources.tables import read_hourly_usage
-from ridelake.session import ensure_utc, work_path
-from ridelake.sources.fact_store import read_table_as
+from ridelake.session import cut_lineage, ensure_utc, work_path
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,10 +103,16 @@ def read_stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _facts(spark, tables_dir)
 
 
+def dedupe_store(spark: SparkSession, store: str) -> DataFrame:
+    """Overwrite the fact table at ``store`` with its distinct rows; returns them
+    with the number of ``copies`` each had."""
+    cleaned = cut_lineage(reports.dedupe_facts(spark.read.parquet(store)))  # before its source goes
+    cleaned.drop("copies").write.mode("overwrite").parquet(store)
+    return cleaned
+
+
 def dedupe_stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct fact rows with their copy counts, written as the cleaned
-    fact table (overwrite) in the session's work area and read back."""
-    cleaned = reports.dedupe_facts(_facts(spark, tables_dir))
-    path = work_path(spark, "fact-store-deduped")
-    cleaned.write.mode("overwrite").parquet(path)
-    return read_table_as(spark, path, cleaned)
+    """Load the delivered facts into a store of their own and clean that."""
+    store = work_path(spark, "fact-store")
+    _facts(spark, tables_dir).write.parquet(store)
+    return dedupe_store(spark, store)

@@ -117,3 +117,12 @@ def repeated_trip_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_rebalancing_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ta.station_rebalancing_needs(trips_of(spark, tables_dir))
+
+
+def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ta.trip_speed_outliers(trips_of(spark, tables_dir))
+
+
+def ride_measures_by_sql(spark: SparkSession, tables_dir: str, company: str | None = "MetroCycle_Bayport",
+                         column: str = "start_station") -> DataFrame:
+    return ta.ride_measures_by_sql(trips_of(spark, tables_dir), company, column)

@@ -72,11 +72,16 @@ def distinct_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame
     ``distinct`` over the four columns keeps one of each; it runs on the
     file_id partitioning without a further shuffle. Adds ``text``, the line
     without its trailing carriage return; ``line`` stays as stored.
+
+    ``line_no`` passes through the generator as well, so a filter on it stays
+    above the shuffle: header and data lines then come from one read of the
+    lines and one exchange, which both branches share.
     """
     cols = lines.select("file_id", "line_no", "feed", "line")
     parted = (cols.repartition(partitions, "file_id") if partitions
               else cols.repartition("file_id"))
-    return parted.distinct().withColumn("text", strip_carriage_return(F.col("line")))
+    return parted.distinct().select("file_id", "feed", "line", F.inline(F.array(F.struct(
+        "line_no", strip_carriage_return(F.col("line")).alias("text")))))
 
 
 def file_headers(clean: DataFrame) -> DataFrame:
@@ -91,12 +96,6 @@ def file_headers(clean: DataFrame) -> DataFrame:
     )
 
 
-def layout_fields(headers: DataFrame) -> DataFrame:
-    """Distinct (feed, layout, field, raw_header) rows of the layout table."""
-    return headers.select("feed", "layout", "field", "raw_header").dropDuplicates(
-        ["feed", "layout", "field"])
-
-
 def layout_catalog(headers: DataFrame) -> DataFrame:
     """One row per feed: its layouts in alphabetical order, each with its
     fields (field, raw_key = lower-cased raw header, raw_header).
@@ -256,8 +255,11 @@ def _raw_fields(bound: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
-    """Canonical typed trips from lines that bind (reason NULL)."""
-    return _typed(_raw_fields(bound.where(F.col("reason").isNull())), options)
+    """Canonical typed trips from lines that bind (reason NULL).
+
+    Only lines of a file do. Saying so gives them the same scan condition as
+    the header lines that are joined to them, so both share one read."""
+    return _typed(_raw_fields(bound.where(F.col("reason").isNull() & F.col("file_id").isNotNull())), options)
 
 
 def line_outcomes(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:

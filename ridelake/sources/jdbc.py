@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 CONF_PREFIX = "spark.ridelake.jdbc."
+# Databases serve few connections; more tasks than this share them.
+MAX_CONNECTIONS = 8
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,11 @@ class JdbcTarget:
 
 
 def write_jdbc(df: DataFrame, target: JdbcTarget, mode: str = "append",
-               num_partitions: int | None = None, batch_size: int = 10_000) -> None:
+               num_partitions: int = MAX_CONNECTIONS, batch_size: int = 10_000) -> None:
     """Append (or overwrite) ``df`` into ``target.table``; the table is
-    created when absent. One connection per partition, batched inserts."""
-    writer = df.write.mode(mode).option("batchsize", str(batch_size))
-    if num_partitions:
-        writer = writer.option("numPartitions", str(num_partitions))
+    created when absent. Batched inserts over ``num_partitions`` connections at most."""
+    writer = df.write.mode(mode).option("batchsize", str(batch_size)).option(
+        "numPartitions", str(num_partitions))
     writer.jdbc(target.url, target.table, properties=target.properties())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.facts import hourly_facts
@@ -20,7 +21,9 @@ def test_build_equals_merge_and_replace(spark, small_dir):
     built = loads.build_hourly_facts(spark, small_dir)
     merged = loads.merge_late_trips_into_facts(spark, small_dir)
     assert _same(built, merged)
-    replaced = loads.replace_hourly_facts(spark, small_dir)
+    store = work_path(spark, "rerun")
+    loads.replace_hourly_facts(spark, small_dir, store)
+    replaced = loads.replace_hourly_facts(spark, small_dir, store)
     assert dict(replaced.dtypes)["ride_year"] == "bigint"
     assert _same(built, replaced.drop("ride_year"))
 
@@ -44,7 +47,42 @@ def test_replace_is_idempotent_per_feed_in_any_order(spark, small_dir):
     assert read_facts(spark, append_store).count() == 2 * facts.count()
 
 
+def test_late_merge_keeps_files_of_untouched_partitions(spark, small_dir):
+    trips = load_trips(FeedTables.read(spark, small_dir)).where("start_date IS NOT NULL").checkpoint()
+    classes = read_table(spark, small_dir, "rider_classes")
+    late_file = trips.first().file_id
+    late, early = trips.where(F.col("file_id") == late_file), trips.where(F.col("file_id") != late_file)
+    store = work_path(spark, "late-merge")
+    first = with_ride_year(hourly_facts(early, classes, grain="feed", keep_label=True))
+    write_facts(first, store, mode="replace")
+
+    def files() -> dict:
+        kept = spark.read.parquet(store).select("feed", "ride_year", F.input_file_name().alias("f")).distinct()
+        found = {}
+        for r in kept.collect():
+            found.setdefault((r.feed, r.ride_year), set()).add(r.f)
+        return found
+
+    before = files()
+    loads.merge_into_store(spark, store, first, trips, late, classes)
+    after = files()
+    touched = {(r.feed, r.y) for r in late.select("feed", F.year("start_date").alias("y")).distinct().collect()}
+    assert {k for k in after if after[k] != before.get(k)} == touched and len(after) > len(touched)
+    merged = read_facts(spark, store).drop("ride_year")
+    whole = hourly_facts(trips, classes, grain="feed")
+    assert _same(merged.select(*whole.columns), whole)
+
+
+def test_export_needs_a_named_database(spark, small_dir):
+    spark.conf.unset("spark.ridelake.jdbc.url")
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        loads.export_facts_to_database(spark, small_dir)
+
+
 def test_export_to_embedded_database(spark, small_dir):
+    # A private in-memory embedded database of this JVM, made for the test.
+    spark.conf.set("spark.ridelake.jdbc.url", "jdbc:derby:memory:export;create=true")
+    spark.conf.set("spark.ridelake.jdbc.driver", "org.apache.derby.jdbc.EmbeddedDriver")
     exported = loads.export_facts_to_database(spark, small_dir)
     built = loads.build_hourly_facts(spark, small_dir).drop("feed")
     assert _same(exported, built)

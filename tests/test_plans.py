@@ -23,10 +23,13 @@ def test_no_python_evaluation_in_trip_queries(spark, small_dir):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_line_scan_is_narrow_and_filtered(spark, small_dir):
-    plan = plan_of(load_trips(FeedTables.read(spark, small_dir)))
-    assert "ReadSchema: struct<file_id:bigint,line_no:int,feed:string,line:string>" in plan
-    assert "GreaterThan(line_no,1)" in plan and "EqualTo(line_no,1)" in plan
+def test_binding_reads_the_lines_once(spark, small_dir):
+    trips = load_trips(FeedTables.read(spark, small_dir))
+    trips.collect()
+    final = plan_of(trips).split("== Initial Plan ==")[0]
+    assert "ReadSchema: struct<file_id:bigint,line_no:int,feed:string,line:string>" in final
+    reads = [line for line in final.splitlines() if "FileScan" in line and "feed_lines" in line]
+    assert final.count("ReusedExchange") >= 1 and len(reads) == 1
 
 
 def test_feed_filter_reaches_the_line_scan(spark, small_dir):
