@@ -77,6 +77,8 @@ def in_order(spans: list[Span]) -> list[Span]:
 # --- the semi-Markov field ---
 
 MAX_PARTS = 18
+# No number of the four kinds is written with more.
+MAX_GROUPS, MAX_DIGITS = 7, 20
 # Where candidates can lie: seven digits or more with little between them, or an
 # address written with "at" and "dot" in brackets or as words.
 _NUMBER = re.compile(r"[+(]?[0-9](?:[^\w\n]{0,3}[0-9]){6,}+")
@@ -131,8 +133,15 @@ def _segments(text: str, parts: list[tuple[int, int]]) -> list[tuple[int, int, l
             piece = text[start:end]
             if not piece[-1].isalnum():
                 continue
-            letters = re.search("[^\\W\\d]", piece)
-            if _ADDRESS.fullmatch(piece) if letters else len(_digits(piece)) >= 7 or piece.count(".") == 3:
+            if re.search("[^\\W\\d]", piece):
+                fits = _ADDRESS.fullmatch(piece)
+            else:
+                groups = re.findall("[0-9]+", piece)
+                digits = sum(map(len, groups))
+                if len(groups) > MAX_GROUPS or digits > MAX_DIGITS:
+                    break  # longer segments from here have even more
+                fits = digits >= 7 or piece.count(".") == 3
+            if fits:
                 found.append((i, n, _features(text, start, end)))
     return found
 

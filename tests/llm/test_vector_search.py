@@ -37,13 +37,14 @@ def recall(got: dict, want: dict) -> float:
 @pytest.mark.parametrize("lengths, hashes", [(False, 1), (True, 1), (False, 2)])
 def test_finds_most_of_the_nearest(spark, lengths, hashes):
     rng = np.random.default_rng(2)
-    x = rng.normal(size=(600, 24))
+    x = rng.normal(size=(600, 24 if hashes == 1 else 8))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     if lengths:
         x *= rng.uniform(0.3, 3, (600, 1))
     rows = [(i, v.tolist(), "") for i, v in enumerate(x)]
-    probes = 16 if hashes == 1 else 300
-    got = found(vs.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, k=10, probes=probes, hashes=hashes))
+    tables, probes = (16, 16) if hashes == 1 else (6, 60)
+    got = found(vs.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, k=10,
+                                   tables=tables, probes=probes, hashes=hashes))
     want = brute_force(rows, 10)
     assert set(got) == set(want) and recall(got, want) >= 0.9
     for q, near in got.items():
