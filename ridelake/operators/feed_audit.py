@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.calendar import month_or_zero, year_or_zero
 from ridelake.functions.parsing import parse_start_time
 from ridelake.functions.riders import CLASS_NAMES, class_lookup
 from ridelake.sources.feed_lines import (
@@ -58,6 +59,44 @@ def first_deliveries(files: DataFrame) -> DataFrame:
     return first.select(F.col("f.file_id").alias("file_id"))
 
 
+def later_deliveries(files: DataFrame) -> DataFrame:
+    """file_id of every delivery but the first of its (feed, object_key)."""
+    return files.select("file_id").distinct().join(first_deliveries(files), "file_id", "left_anti")
+
+
+def replaced_deliveries(files: DataFrame) -> DataFrame:
+    """file_id of every delivery but the latest of its (feed, object_key)
+    (greatest received_at, then greatest file_id)."""
+    latest = files.groupBy("feed", "object_key").agg(
+        F.max(F.struct("received_at", "file_id")).alias("l")).select("l.file_id")
+    return files.select("file_id").distinct().join(latest, "file_id", "left_anti")
+
+
+def reconcile_rides(usage: DataFrame, trips: DataFrame, files: DataFrame) -> DataFrame:
+    """Stored rides beside delivered trips per company and month (0 without a date).
+
+    ``repeated_rides`` is the part of the stored rides that repeated fact rows
+    hold, ``redelivered_rides`` the part of the trips that came with a later
+    delivery of the same object: the two usual reasons for a difference.
+    """
+    month = [year_or_zero(F.col("date")).alias("ride_year"), month_or_zero(F.col("date")).alias("ride_month")]
+    zero = F.lit(0).cast("bigint")
+    stored = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "date", F.col("ride_date")).select(
+        "company_name", *month, (F.col("total_rides") * F.col("copies")).alias("stored_rides"),
+        (F.col("total_rides") * (F.col("copies") - 1)).alias("repeated_rides"),
+        zero.alias("feed_rides"), zero.alias("redelivered_rides"))
+    per_file = trips.withColumn("date", F.col("start_date")).groupBy("file_id", "company_name", *month).agg(
+        F.count(F.lit(1)).alias("feed_rides"))
+    later = later_deliveries(files).withColumn("later", F.lit(True))
+    delivered = per_file.join(later, "file_id", "left").select(
+        "company_name", "ride_year", "ride_month", zero.alias("stored_rides"), zero.alias("repeated_rides"),
+        "feed_rides", F.when(F.col("later"), F.col("feed_rides")).otherwise(0).alias("redelivered_rides"))
+    sums = [F.sum(c).alias(c) for c in ("stored_rides", "repeated_rides", "feed_rides", "redelivered_rides")]
+    return stored.unionByName(delivered).groupBy("company_name", "ride_year", "ride_month").agg(*sums).withColumn(
+        "difference", F.col("stored_rides") - F.col("feed_rides"))
+
+
 def dedupe_redelivered_trips(trips: DataFrame, files: DataFrame) -> DataFrame:
     """Trips of first deliveries only (a semi join on the file id)."""
     return trips.join(first_deliveries(files), "file_id", "left_semi")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import feed_audit
+from ridelake.operators import feed_audit, feed_layouts
 from ridelake.session import ensure_utc, work_path
 from ridelake.sources.feed_lines import (
     FeedTables, classify_lines, feed_records, line_outcomes, raw_trip_fields,
 )
 from ridelake.sources.fact_store import read_table_as, write_table
-from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_table
+from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_hourly_usage, read_table
 from ridelake.plans.trip_reports import rider_classes_of, trips_of
 
 
@@ -82,3 +82,19 @@ def infer_feed_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     lines = read_table(spark, tables_dir, FEED_LINES, ["file_id", "line_no", "feed", "line"])
     return feed_audit.infer_column_types(feed_records(lines, keep_feed=True))
+
+
+def reconcile_store_with_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_audit.reconcile_rides(read_hourly_usage(spark, tables_dir), trips_of(spark, tables_dir),
+                                      _files(spark, tables_dir))
+
+
+def propose_feed_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = FeedTables.read(spark, tables_dir)
+    return feed_layouts.propose_layouts(tables.lines, tables.headers)
+
+
+def feed_layout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often proposed layouts are right for the feeds whose layout is known."""
+    headers = FeedTables.read(spark, tables_dir).headers
+    return feed_layouts.proposal_accuracy(propose_feed_layout(spark, tables_dir), headers)

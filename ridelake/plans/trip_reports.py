@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import trip_analytics as ta
+from ridelake.operators import bikes_in_use, station_directory as stations
 from ridelake.operators.facts import hourly_facts, ordered_facts
 from ridelake.session import cut_lineage, ensure_utc
-from ridelake.sources.feed_lines import FeedTables, load_trips
+from ridelake.sources.feed_lines import FeedTables, classify_lines, load_trips, type_trips
 from ridelake.sources.tables import RIDER_CLASSES, read_table
 
 
@@ -126,3 +127,16 @@ def trip_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ride_measures_by_sql(spark: SparkSession, tables_dir: str, company: str | None = "MetroCycle_Bayport",
                          column: str = "start_station") -> DataFrame:
     return ta.ride_measures_by_sql(trips_of(spark, tables_dir), company, column)
+
+
+def peak_bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    tables = FeedTables.read(spark, tables_dir)
+    trips = type_trips(classify_lines(tables), carry=("layout",))
+    return bikes_in_use.peak_bikes_in_use(bikes_in_use.with_ride_seconds(trips, tables.headers))
+
+
+def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    lines = classify_lines(FeedTables.read(spark, tables_dir), further=stations.STATION_COLUMNS)
+    return stations.station_directory(type_trips(lines, further=tuple(stations.STATION_COLUMNS)))

@@ -16,6 +16,7 @@ number of lines, so the key cannot be skewed by a hot feed or station.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,19 +156,30 @@ def file_bindings(file_heads: DataFrame, headers: DataFrame) -> DataFrame:
     return bound.select(*cols, F.col("_chosen.layout").alias("layout"), "_chosen", *positions)
 
 
-def classify_lines(tables: FeedTables, partitions: int | None = None) -> DataFrame:
+def classify_lines(tables: FeedTables, partitions: int | None = None,
+                   further: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Every distinct data line (line_no > 1) with its file's binding and the
     first reason it gives no trip (``reason`` NULL for lines that become trips).
 
     Columns: file_id, line_no, feed, line, text, reason, company_name,
     parse_mode, layout, header_width, fields (raw, still quoted), pos_*.
+    ``further`` locates more columns than the six fields, see ``bind_lines``.
     """
     clean = distinct_lines(tables.lines, partitions)
-    heads = file_headers(clean)
-    bindings = file_bindings(heads, tables.headers).drop("feed", "_chosen")
+    return bind_lines(clean.where(F.col("line_no") > 1), file_headers(clean), tables, further)
+
+
+def bind_lines(data: DataFrame, heads: DataFrame, tables: FeedTables,
+               further: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Bind data lines to their files' headers (``heads``, see ``file_headers``).
+
+    ``further`` maps a name to lower-case headers; ``pos_<name>`` is then the
+    position of the file's first column headed by one of them, else NULL.
+    """
+    bindings = file_bindings(heads, tables.headers).drop("feed", "_chosen").withColumns(
+        {f"pos_{name}": _first_headed(headers) for name, headers in (further or {}).items()})
     registry = tables.registry.select(
         F.col("feed").alias("r_feed"), "company_name", "parse_mode")
-    data = clean.where(F.col("line_no") > 1)
     joined = (data.join(bindings, "file_id", "left")
               .join(registry, F.col("feed") == F.col("r_feed"), "left"))
     reason = (
@@ -182,6 +194,11 @@ def classify_lines(tables: FeedTables, partitions: int | None = None) -> DataFra
     return with_fields.withColumn("reason", reason).drop("r_feed", "header_fields")
 
 
+def _first_headed(headers: Sequence[str]) -> Column:
+    matches = F.transform("header_fields", lambda h: F.lower(h).isin(*headers))
+    return F.nullif(F.array_position(matches, True), F.lit(0)).cast("int")
+
+
 def evaluate_once(df: DataFrame, *exprs: Column) -> DataFrame:
     """Append ``exprs`` as columns computed exactly once per row.
 
@@ -254,12 +271,19 @@ def _raw_fields(bound: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
+def type_trips(bound: DataFrame, options: TypingOptions = TypingOptions(),
+               further: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Canonical typed trips from lines that bind (reason NULL).
 
-    Only lines of a file do. Saying so gives them the same scan condition as
+    ``further`` names columns located by ``bind_lines``, added as unquoted text;
+    ``carry`` names columns of ``bound`` to keep.
+
+    Only lines of a file bind. Saying so gives them the same scan condition as
     the header lines that are joined to them, so both share one read."""
-    return _typed(_raw_fields(bound.where(F.col("reason").isNull() & F.col("file_id").isNotNull())), options)
+    lines = bound.where(F.col("reason").isNull() & F.col("file_id").isNotNull()).withColumns(
+        {name: _field(f"pos_{name}") for name in further})
+    kept = (*further, *carry)
+    return _typed(_raw_fields(lines, kept), options, kept)
 
 
 def line_outcomes(bound: DataFrame, options: TypingOptions = TypingOptions()) -> DataFrame:
