@@ -31,6 +31,9 @@ from ridelake.session import cut_lineage
 SHORT_TRIP_LIMIT_SECONDS = 1800
 SECONDS_PER_HOUR = 3600
 
+# A stored fact stands for the trips that agree in these.
+FEED_GROUP = ("feed", "company_name", "ride_date", "member_type")
+
 FACT_MEASURES = (
     "total_rides", "total_rides_under_30min", "total_rides_greater_30min",
     "total_duration_hours", "total_stations", "total_bikes",
@@ -82,6 +85,47 @@ def _finish(agg: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _with_member(facts: DataFrame, rider_classes: DataFrame, keep_label: bool = False) -> DataFrame:
+    """Feed-grain facts with weekday and rider class in place of the raw label."""
+    lookup = class_lookup(rider_classes)
+    mapped = facts.join(lookup, F.col("member_type") == F.col("_label"), "left")
+    member = member_or_label(F.col("_label_class"), F.col("member_type"))
+    return mapped.select("feed", "company_name", "ride_date", ride_dow(F.col("ride_date")).alias("ride_dow"),
+                         member.alias("member"), *FACT_MEASURES, *(["member_type"] if keep_label else []))
+
+
+def partial_facts(trips: DataFrame) -> DataFrame:
+    """Feed-grain facts that can still be merged: sums, and the stations and
+    bicycles themselves instead of their numbers."""
+    duration = F.col("ride_duration")
+    return trips.groupBy("feed", "company_name", ride_hour(F.col("start_date")).alias("ride_date"), "member_type").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(duration <= SHORT_TRIP_LIMIT_SECONDS).alias("short_rides"),
+        F.count_if(duration > SHORT_TRIP_LIMIT_SECONDS).alias("long_rides"),
+        F.sum(duration).alias("seconds"),
+        *[F.collect_set(c).alias(c) for c in ("start_station", "end_station", "bike_number")])
+
+
+def merge_partial_facts(partials: DataFrame, rider_classes: DataFrame) -> DataFrame:
+    """The hourly facts of all trips behind ``partials`` (see ``partial_facts``).
+
+    Sets are unfolded and counted again, so a group never holds more than its
+    distinct stations and bicycles, however many partial rows it has."""
+    sets = ("start_station", "end_station", "bike_number")
+    rows = partials.select(*FEED_GROUP, "rides", "short_rides", "long_rides", "seconds",
+                           F.posexplode_outer(F.arrays_zip(*sets)).alias("place", "ids"))
+
+    def total(column: str) -> Column:
+        return F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col(column)))
+
+    merged = rows.groupBy(*FEED_GROUP).agg(
+        total("rides").alias("total_rides"), total("short_rides").alias("total_rides_under_30min"),
+        total("long_rides").alias("total_rides_greater_30min"), total("seconds").alias("_duration_sum"),
+        *[F.size(F.collect_set(f"ids.{column}")).cast("bigint").alias(name)
+          for column, name in zip(sets, ("_starts", "_ends", "total_bikes"))])
+    return _with_member(_finish(merged, list(FEED_GROUP)), rider_classes)
+
+
 def hourly_facts(trips: DataFrame, rider_classes: DataFrame, grain: str = "feed",
                  keep_label: bool = False, distinct: str = "sets") -> DataFrame:
     """Hourly facts of ``trips`` (canonical trip columns).
@@ -95,18 +139,8 @@ def hourly_facts(trips: DataFrame, rider_classes: DataFrame, grain: str = "feed"
         base = trips.select(
             "feed", "company_name", ride_hour(F.col("start_date")).alias("ride_date"),
             "member_type", "ride_duration", "start_station", "end_station", "bike_number")
-        agg = base.groupBy("feed", "company_name", "ride_date", "member_type").agg(
-            *_measures(distinct))
-        facts = _finish(agg, ["feed", "company_name", "ride_date", "member_type"])
-        lookup = class_lookup(rider_classes)
-        mapped = facts.join(lookup, F.col("member_type") == F.col("_label"), "left")
-        member = member_or_label(F.col("_label_class"), F.col("member_type"))
-        cols = ["feed", "company_name", "ride_date",
-                ride_dow(F.col("ride_date")).alias("ride_dow"), member.alias("member"),
-                *FACT_MEASURES]
-        if keep_label:
-            cols.append("member_type")
-        return mapped.select(*cols)
+        agg = base.groupBy(*FEED_GROUP).agg(*_measures(distinct))
+        return _with_member(_finish(agg, list(FEED_GROUP)), rider_classes, keep_label)
     if grain == "company":
         classed = with_rider_class(trips, rider_classes)
         base = classed.select(
