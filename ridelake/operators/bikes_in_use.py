@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import cut_lineage
+
 MICROS_PER_HOUR = 3_600_000_000
 LONGEST_RIDE = 24 * MICROS_PER_HOUR
 
@@ -29,13 +31,14 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
 
     A bicycle is out from ``start_date`` for ``ride_seconds``, that end excluded;
     overlapping rides of one bicycle count it once. Rides without a start, bicycle
-    or positive duration, and those of more than 24 hours, are left out.
+    or positive duration, and those of more than 24 hours, are left out. The rides
+    are stored once, since both the peaks and the bicycles used are taken from them.
     """
     begin = F.unix_micros("start_date")
     length = (F.col("ride_seconds") * 1_000_000).cast("bigint")
-    rides = trips.where(F.col("bike_number").isNotNull()).select(
+    rides = cut_lineage(trips.where(F.col("bike_number").isNotNull()).select(
         "company_name", "bike_number", begin.alias("begin"), (begin + length).alias("end")).where(
-        (F.col("end") > F.col("begin")) & (F.col("end") - F.col("begin") <= LONGEST_RIDE))
+        (F.col("end") > F.col("begin")) & (F.col("end") - F.col("begin") <= LONGEST_RIDE)))
     hour_of_begin = F.col("begin") - F.pmod("begin", F.lit(MICROS_PER_HOUR))
     pieces = rides.select("*", F.explode(F.sequence(
         hour_of_begin, F.col("end") - 1, F.lit(MICROS_PER_HOUR))).alias("hour")).select(

@@ -59,9 +59,10 @@ def read_table_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: tuple[str, ...] = ()) -> None:
-    """Write any result table as Parquet (used for trips and quarantine)."""
+    """Write any result table as Parquet (used for trips and quarantine). By
+    default the path must be new, so no earlier result can be lost."""
     if partition_by:
         writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     else:
