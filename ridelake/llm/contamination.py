@@ -1,10 +1,12 @@
 """Find passages of benchmark texts in documents, with small edits allowed.
 
-Benchmark texts are cut into overlapping windows. By the q-gram lemma a window
-that occurs with at most ``k`` edits shares a known number of its q-grams with
-that place, all on diagonals of the alignment that lie in one narrow band. So
-shared q-grams are counted by window and overlapping bands of diagonals, bands
-that reach the number are kept, and only these are aligned, within the band.
+A window of a benchmark text starts at each of its characters, so an excerpt is
+found wherever it was cut. By the q-gram lemma a window that occurs with at most
+``k`` edits shares a known number of its q-grams with that place, all on
+diagonals of the alignment that lie in one narrow band. So shared q-grams are
+sorted by overlapping bands of diagonals and place in the benchmark, and only
+windows with enough of them are aligned, within the band. Windows that occur
+without edits need no alignment.
 
 Texts are compared in lower case, with one space for all that is neither letter
 nor digit.
@@ -29,6 +31,8 @@ BAND = EDITS + 1
 # Characters of benchmark text that a task holds, and of document text that it looks at in one go.
 BENCHMARK_CHARS = 10_000_000
 TEXT_CHARS = 1_000_000
+# Windows aligned at once, and neighbours that are first judged by what they have in common.
+ALIGNED, NEIGHBOURS = 10_000, 16
 
 
 def normalized(text: Column) -> Column:
@@ -66,57 +70,117 @@ def banded_distances(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """Windows of benchmark texts by their q-grams."""
+    """Benchmark texts by their q-grams.
+
+    The texts lie one after another in ``codes``; a window's number is the place
+    of its first character there."""
 
     def __init__(self, texts: list[str]):
-        self.windows: list[tuple[int, np.ndarray]] = []
-        for item, text in enumerate(texts):
-            codes, last = _codes(text), max(0, len(text) - WINDOW)
-            if len(codes) >= GRAM:
-                self.windows += [(item, codes[at:at + WINDOW]) for at in sorted({*range(0, last, WINDOW // 2), last})]
-        sizes = np.array([len(w) for _, w in self.windows], np.int64)
-        self.edits = sizes * EDITS // WINDOW
-        self.needed = sizes - GRAM + 1 - GRAM * self.edits
-        grams = [gram_hashes(codes) for _, codes in self.windows]
-        hashes = np.concatenate(grams) if grams else np.empty(0, np.uint64)
-        window = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        offset = np.concatenate([np.arange(len(g)) for g in grams]) if grams else window
+        held = [_codes(text) for text in texts]
+        self.sizes = np.array([len(codes) for codes in held], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.codes = np.concatenate([*held, np.empty(0, np.uint32)])
+        # A band or diagonal and a place make one number, band x stride + place.
+        self.stride = (len(self.codes) + WINDOW) // NEIGHBOURS * NEIGHBOURS + NEIGHBOURS
+        self.lengths = np.minimum(self.sizes, WINDOW)
+        self.counts = np.where(self.sizes >= GRAM, self.sizes - self.lengths + 1, 0)
+        self.edits = self.lengths * EDITS // WINDOW
+        self.needed = np.maximum(1, self.lengths - GRAM + 1 - GRAM * self.edits)
+        hashes = np.concatenate([*map(gram_hashes, held), np.empty(0, np.uint64)])
+        grams = np.maximum(0, self.sizes - GRAM + 1)
+        places = np.arange(len(hashes)) + np.repeat(self.begins - np.cumsum(grams) + grams, grams)
         order = np.argsort(hashes, kind="stable")
-        self.window, self.offset = window[order], offset[order]
+        self.places = places[order]
         self.hashes, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
         self.shift = np.uint64(64 - max(16, (64 * max(1, len(self.hashes))).bit_length()))
         self.present = np.zeros(1 << (64 - int(self.shift)), bool)
         self.present[self.hashes >> self.shift] = True
 
-    def find(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
-        """(window, position, edits) for each window that occurs in ``codes``; near
-        positions of one occurrence may both be given."""
+    def item(self, places: np.ndarray) -> np.ndarray:
+        """The text that each place of ``codes`` belongs to."""
+        return np.searchsorted(self.begins, places, "right") - 1
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Window, approximate position and edits for each window that occurs in
+        ``codes``; near positions of one occurrence may both be given."""
         hashes = gram_hashes(codes)
         at = np.flatnonzero(self.present[hashes >> self.shift])
         known = np.searchsorted(self.hashes, hashes[at]).clip(max=len(self.hashes) - 1)
         same = self.hashes[known] == hashes[at]
         at, known = at[same], known[same]
-        counts = self.count[known]
         if not len(at):
-            return []
+            return at, at, at
+        counts = self.count[known]
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        entry = np.repeat(self.first[known], counts) + within
-        band = (np.repeat(at, counts) - self.offset[entry]) // BAND
-        keys = np.concatenate([(band - low + WINDOW) * len(self.windows) + self.window[entry] for low in (0, 1)])
-        keys, shared = np.unique(keys, return_counts=True)
-        keys = keys[shared >= self.needed[keys % len(self.windows)]]
-        window, start = keys % len(self.windows), (keys // len(self.windows) - WINDOW) * BAND - EDITS
+        place = self.places[np.repeat(self.first[known], counts) + within]
+        stride = self.stride
+        diagonal = np.repeat(at, counts) - place + stride  # never negative
+        bands_of = lambda diagonals, places: np.unique(np.concatenate(
+            [(diagonals // BAND - low) * stride + places for low in (0, 1)]))
+        whole = self._unedited(np.sort(diagonal * stride + place))
+        diagonals, windows = whole // stride, whole % stride
+        near = np.setdiff1d(self._candidates(bands_of(diagonal, place)), bands_of(diagonals, windows), True)
+        near, edits = self._aligned(near, codes)
+        # Of a band the middle is given.
+        starts = np.concatenate((diagonals + windows, near // stride * BAND + BAND - 1 + near % stride)) - stride
+        return (np.concatenate((windows, near % stride)), starts.clip(0),
+                np.concatenate((np.zeros(len(whole), np.int64), edits)))
+
+    def _unedited(self, hits: np.ndarray) -> np.ndarray:
+        """Of shared q-grams, sorted by diagonal and place, those that start a window
+        whose q-grams are all shared on the diagonal."""
+        span = self.lengths[self.item(hits % self.stride)] - GRAM
+        last = np.arange(len(hits)) + span
+        inside = last < len(hits)
+        return hits[inside][hits[last[inside]] == hits[inside] + span[inside]]
+
+    def _candidates(self, hits: np.ndarray) -> np.ndarray:
+        """Bands and windows with enough of the shared q-grams ``hits``, both sorted."""
+        item = self.item(hits % self.stride)
+        span = self.lengths[item] - GRAM
+        last = np.arange(len(hits)) + self.needed[item] - 1
+        enough = last < len(hits)
+        last = last.clip(max=len(hits) - 1)
+        enough &= (hits[last] - hits <= span) & (item[last] == item)
+        hits, last, item, span = hits[enough], hits[last[enough]], item[enough], span[enough]
+        begin = hits - hits % self.stride + self.begins[item]
+        low, high = np.maximum(last - span, begin), np.minimum(hits, begin + self.counts[item] - 1)
+        # Each q-gram adds the windows that those before it didn't.
+        low[1:] = np.maximum(low[1:], high[:-1] + 1)
+        counts = np.maximum(0, high - low + 1)
+        return np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+    def _aligned(self, near: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates within their number of edits, and these."""
+        stride = self.stride
         edge = np.zeros(2 * WINDOW + 8 * BAND, np.uint32)
-        padded, found = np.concatenate((edge, codes, edge)), []
-        lengths = np.array([len(self.windows[w][1]) for w in window], np.int64)
+        padded = np.concatenate((edge, codes, edge))
+
+        def distances(windows: np.ndarray, skipped: int, length: int) -> np.ndarray:
+            found = [np.empty(0, np.int64)]
+            for i in range(0, len(windows), ALIGNED):
+                band, place = np.divmod(windows[i:i + ALIGNED], stride)
+                place += skipped
+                start = band * BAND + place - stride - EDITS + len(edge)
+                found.append(banded_distances(
+                    self.codes[place[:, None] + np.arange(length)],
+                    padded[start[:, None] + np.arange(length + 2 * BAND + 2 * EDITS)]))
+            return np.concatenate(found)
+
+        kept, edits = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        lengths = self.lengths[self.item(near % stride)]
         for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            patterns = np.stack([self.windows[w][1] for w in window[rows]])
-            reach = np.arange(length + 2 * BAND + 2 * EDITS)
-            edits = banded_distances(patterns, padded[start[rows, None] + len(edge) + reach])
-            good = edits <= self.edits[window[rows]]
-            found += zip(window[rows][good].tolist(), start[rows][good].clip(min=0).tolist(), edits[good].tolist())
-        return found
+            windows = near[lengths == length]
+            if length == WINDOW:
+                # What neighbours have in common can't need more edits than any of them.
+                groups, group = np.unique(windows // NEIGHBOURS, return_inverse=True)
+                common = distances(groups * NEIGHBOURS, NEIGHBOURS - 1, WINDOW - NEIGHBOURS + 1)
+                windows = windows[common[group] <= EDITS]
+            found = distances(windows, 0, length)
+            good = found <= length * EDITS // WINDOW
+            kept.append(windows[good])
+            edits.append(found[good])
+        return np.concatenate(kept), np.concatenate(edits)
 
 
 def _in_pieces(texts: list[str]) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
@@ -136,12 +200,21 @@ def _in_pieces(texts: list[str]) -> Iterator[tuple[str, list[tuple[int, int, int
         yield "\n".join(held), parts
 
 
+def _covered(runs: Column) -> Column:
+    """How many windows lie in at least one of the runs (first, last)."""
+    return F.aggregate(
+        F.array_sort(runs), F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-1).cast("bigint").alias("reached")),
+        lambda seen, run: F.struct(
+            (seen["n"] + F.greatest(F.lit(0), run["last"] - F.greatest(seen["reached"], run["first"] - 1))).alias("n"),
+            F.greatest(seen["reached"], run["last"]).alias("reached")), lambda seen: seen["n"])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in ``docs``: a row for each ``doc_id`` and ``item_id`` with ``coverage``
     (found windows of the item over all), ``start`` (the first passage's
     approximate place in the normalised text) and ``edits`` (fewest in a window).
 
-    A window is ``WINDOW`` characters, or a shorter item as a whole, and may
+    A window is any ``WINDOW`` characters in a row, or a shorter item as a whole, and may
     differ by ``EDITS`` edits, fewer in short items. An item of fewer than
     ``GRAM`` characters is too common to tell anything and is ignored, as are
     NULL texts. Equal benchmark rows count once; items may have NULL ids.
@@ -154,7 +227,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slices = max(1, -(-chars // BENCHMARK_CHARS))
     texts = docs.select("doc_id", normalized(text_or_empty()).alias("text"))
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("item", T.IntegerType()),
-                           T.StructField("window", T.IntegerType()), T.StructField("start", T.LongType()),
+                           T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
+                           T.StructField("start", T.LongType()),
                            T.StructField("edits", T.IntegerType())])
     found = None
     for number in range(slices):
@@ -165,28 +239,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
-                rows = []
-                for piece, parts in _in_pieces(batch.column(1).to_pylist()) if index.windows else ():
-                    starts = [p[0] for p in parts]
-                    for window, at, edits in index.find(_codes(piece)):
-                        # The band's middle, since its edges may lie in the text before or after.
-                        start, text, offset = parts[np.searchsorted(starts, at + WINDOW // 4, "right") - 1]
-                        rows.append((text, index.windows[window][0], window, max(0, at - start) + offset, edits))
-                columns = list(zip(*rows)) or [()] * 5
+                found = [np.empty((4, 0), np.int64)]
+                for piece, parts in _in_pieces(batch.column(1).to_pylist()) if len(index.hashes) else ():
+                    windows, at, edits = index.find(_codes(piece))
+                    begins, texts, offsets = np.array(parts, np.int64).T
+                    # By its middle, since the approximate start may lie in the text before.
+                    part = np.searchsorted(begins, at + index.lengths[index.item(windows)] // 2, "right") - 1
+                    found.append(np.stack((texts[part], windows, np.maximum(0, at - begins[part]) + offsets[part], edits)))
+                found = np.concatenate(found, axis=1)
+                text, window, start, edits = found[:, np.lexsort((found[1], found[0]))]
+                # A row for each run of windows that follow each other.
+                run = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(window, prepend=-1) > 1))
+                last = np.append(run[1:], len(text))[:len(run)] - 1
+                least = lambda x: np.minimum.reduceat(x, run) if len(run) else x
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int32()),
-                     pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int64()),
-                     pa.array(columns[4], pa.int32())], names=schema.names)
+                    [batch.column(0).take(pa.array(text[run])), pa.array(index.item(window[run]), pa.int32()),
+                     pa.array(window[run]), pa.array(window[last]), pa.array(least(start)), pa.array(least(edits), pa.int32())],
+                    names=schema.names)
 
         ids = sorted({(r.item_id is None, r.item_id) for r in held}, key=lambda x: (x[0], 0 if x[0] else x[1]))
         of_id = {key: n for n, (_, key) in enumerate(ids)}
-        totals = np.bincount([of_id[held[i].item_id] for i, _ in index.windows], minlength=len(ids))
+        totals = np.bincount([of_id[r.item_id] for r in held], index.counts, len(ids))
         named = docs.sparkSession.createDataFrame(
             [(i, r.item_id, int(totals[of_id[r.item_id]])) for i, r in enumerate(held)],
             T.StructType([T.StructField("item", T.IntegerType()), T.StructField("item_id", item_type),
                           T.StructField("windows", T.LongType())]))
         part = texts.mapInArrow(search, schema).join(F.broadcast(named), "item").groupBy("doc_id", "item_id").agg(
-            (F.count_distinct("window") / F.first("windows")).alias("coverage"),
+            (_covered(F.collect_set(F.struct("first", "last"))) / F.first("windows")).alias("coverage"),
             F.min("start").alias("start"), F.min("edits").alias("edits"))
         found = part if found is None else found.unionAll(part)
     return found

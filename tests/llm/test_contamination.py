@@ -23,13 +23,12 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 
 def fewest_edits(pattern: str, text: str) -> int:
-    row = [0] * (len(text) + 1)
+    letters, along = np.array(list(text)), np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, int)
     for i, a in enumerate(pattern, 1):
-        new = [i]
-        for j, b in enumerate(text, 1):
-            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[j - 1] + 1))
-        row = new
-    return min(row)
+        new = np.append(i, np.minimum(row[:-1] + (letters != a), row[1:] + 1))
+        row = np.minimum.accumulate(new - along) + along
+    return row.min()
 
 
 def test_every_window_within_the_budget_is_found():
@@ -40,11 +39,22 @@ def test_every_window_within_the_budget_is_found():
         item = rng.choice(items[:3])
         text = prose(rng, rng.randint(0, 60)) + " " + edited(rng, item, rng.randint(0, 14)) + " " + prose(rng, rng.randint(0, 60))
         got = {}
-        for window, _, edits in index.find(ct._codes(text)):
+        for window, _, edits in zip(*index.find(ct._codes(text))):
             got[window] = min(edits, got.get(window, 99))
-        for w, (_, codes) in enumerate(index.windows):
-            least = fewest_edits("".join(map(chr, codes)), text)
-            assert got.get(w) == (least if least <= index.edits[w] else None)
+        for i, item in enumerate(items):
+            for w in range(index.counts[i]):
+                least = fewest_edits(item[w:w + ct.WINDOW], text)
+                assert got.get(index.begins[i] + w) == (least if least <= index.edits[i] else None)
+
+
+def test_excerpts_are_found_wherever_they_are_cut(spark):
+    rng = random.Random(4)
+    item = prose(rng, 45)
+    cuts = list(range(len(item) - 79))
+    docs = [(at, f"{prose(rng, 20)} {item[at:at + 80]} {prose(rng, 20)}") for at in cuts]
+    found = ct.find_passages(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                             spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert sorted(r.doc_id for r in found) == cuts and {r.edits for r in found} == {0}
 
 
 def test_banded_distance():
