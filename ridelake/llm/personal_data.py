@@ -115,10 +115,11 @@ def _features(text: str, start: int, end: int) -> list[str]:
 
 
 def _open(text: str, start: int, end: int) -> int:
-    """Sides on which the segment breaks off within a longer number or address."""
-    return (bool(re.search(r"[\w+@][ .,:/()\[\]-]{0,2}$", text[max(0, start - 4):start])
-                 and re.search(r"[0-9+@][ .,:/()\[\]-]{0,2}$", text[max(0, start - 4):start]))
-            + bool(re.match(r"[ .,:/()\[\]-]{0,2}[0-9@]", text[end:end + 4])))
+    """Sides on which the segment breaks off within a longer number or address. A
+    comma and a space part entries of a list."""
+    return (bool(re.search(r"[\w+@][ .,:/()\[\]-]{0,2}(?<!, )$", text[max(0, start - 4):start])
+                 and re.search(r"[0-9+@][ .,:/()\[\]-]{0,2}(?<!, )$", text[max(0, start - 4):start]))
+            + bool(re.match(r"(?!, )[ .,:/()\[\]-]{0,2}[0-9@]", text[end:end + 4])))
 
 
 def _segments(text: str, parts: list[tuple[int, int]]) -> list[tuple[int, int, list[str]]]:
@@ -305,23 +306,32 @@ def trained_field(examples: int = 500, seed: int = 5) -> SegmentField:
     return field
 
 
+def _between(text: str, known: list[Span]) -> str:
+    """The text with line feeds for the ``known`` spans, which no candidate crosses,
+    and letters for digits that belong to a word, such as 9am."""
+    pieces, at = [], 0
+    for start, end in sorted((start, end) for _, start, end in known):
+        if end > at:
+            pieces += text[at:start], "\n" * (end - max(at, start))
+            at = end
+    text = "".join(pieces) + text[at:]
+    in_word = lambda start, end: text[start - 1:start].isalnum() or text[end:end + 1].isalnum()
+    return re.sub("[0-9]+", lambda m: "x" * len(m[0]) if in_word(*m.span()) else m[0], text)
+
+
 def added_spans(text: str, known: list[Span], field: SegmentField) -> list[Span]:
     """Entities that the field finds outside ``known`` spans."""
+    text = _between(text, known)
     places = [m.span() for m in _NUMBER.finditer(text)] if _DIGIT.search(text) else []
     if "@" in text or " at " in text and " dot " in text or re.search(r"[(\[{<] ?at ?[)\]}>]", text, re.I):
         places += [m.span() for m in _ADDRESS.finditer(text)]
-    found, free = [], 0
-    taken = sorted((start, end) for _, start, end in known)
+    stretches: list[tuple[int, int]] = []
     for start, end in sorted(places):
-        if start < free or any(a < end and start < z for a, z in taken):
-            continue
-        free = end
-        parts = [m.span() for m in _PART.finditer(text, start, end)]
-        # A word that goes on outside isn't a candidate's edge.
-        if text[start - 1:start].isalnum() or text[end:end + 1].isalnum():
-            continue
-        found += field.decode(text, parts)
-    return found
+        if stretches and start < stretches[-1][1]:
+            start, end = stretches[-1][0], max(end, stretches.pop()[1])
+        stretches.append((start, end))
+    return [span for start, end in stretches
+            for span in field.decode(text, [m.span() for m in _PART.finditer(text, start, end)])]
 
 
 def joined(spans: list[Span]) -> str:

@@ -53,6 +53,16 @@ def test_field_finds_unusual_forms(kind, written):
     assert pd_.added_spans(text, [], pd_.trained_field()) == [(kind, 12, 12 + len(written))]
 
 
+@pytest.mark.parametrize("text, added", [
+    ("(619) 555-0053, 10.0.0.1", ["(619) 555-0053"]), ("10.0.0.1, (619) 555-0053", ["(619) 555-0053"]),
+    ("call 619-555-0053 9am", ["619-555-0053"]), ("room b7 619-555-0053", ["619-555-0053"]),
+    ("619-555-0053, 619-555-0054 or later", ["619-555-0053", "619-555-0054"]),
+    ("619-555-0053, 7ann (at) mail (dot) com", ["619-555-0053", "7ann (at) mail (dot) com"])])
+def test_field_finds_unusual_forms_beside_other_data(text, added):
+    found = pd_.added_spans(text, pd_.pattern_spans(text), pd_.trained_field())
+    assert [text[start:end] for _, start, end in pd_.in_order(found)] == added
+
+
 def test_field_on_held_out_sentences():
     field = pd_.trained_field()
     right = [pd_.added_spans(text, [], field) == ([span] if span else []) for text, span in pd_._examples(400, 77)]
