@@ -7,6 +7,11 @@ what it finds there is ranked by exact inner products within the bucket. Work
 goes by bucket: every bucket's vectors and queries meet in one task, as two
 matrices, and only the best of each leave it.
 
+Buckets follow directions only, but long vectors can have large products at wide
+angles. What counts among the best is also one of the best of its own length, so
+among many vectors of similar length it is near the query in angle, too, and
+buckets find it. Where few vectors have similar lengths, all are compared.
+
 Equal vectors are searched once, whatever their number, and a bucket of more
 than ``BUCKET_ROWS`` vectors is searched in pieces by several tasks.
 """
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 from ridelake.session import cut_lineage
 
 BUCKET_ROWS = 20_000
+# Up to so many vectors of a dimension and similar length (within a fifth) are searched whole.
+WHOLE_ROWS = 1_000
 # More than a result's length are scored again, so that rounding in the matrix
 # product can't push one out.
 SPARE = 8
@@ -98,13 +105,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
         F.min("vec_id").alias("point"), F.sort_array(F.collect_list("vec_id")).alias("members")))
     asked = cut_lineage(usable.where("is_query").join(points.select("embedding", "point"), "embedding")
                         .select(F.col("vec_id").alias("query_id"), "point"))
-    norms = points.select(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)).alias("norm"))
-    least, most = norms.agg(F.min("norm"), F.max("norm")).first()
-    # Inner products order vectors of one length as angles do. Others get one more
-    # coordinate that makes them equally long and that queries don't have.
-    lift = most if most and least < most * (1 - 1e-6) else None
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
+    points = points.withColumn("dimension", F.size("embedding")).withColumn(
+        "length", F.coalesce(F.round(4 * F.log2(norm)), F.lit(float("-inf"))))
+    few = cut_lineage(points.groupBy("dimension", "length").count().where(F.col("count") <= WHOLE_ROWS).drop("count"))
 
-    def file(probing: int, asking: bool):
+    def file(probing: int):
         def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 lengths = batch.column(1).value_lengths().to_numpy()
@@ -113,10 +119,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
                     point, vector = (batch.column(c).take(rows) for c in (0, 1))
                     x = _matrix(vector)
                     scaled = x / np.linalg.norm(x, axis=1, keepdims=True)
-                    if lift:
-                        inside = x / lift
-                        scaled = (np.hstack((scaled, np.zeros((len(x), 1)))) if asking else np.hstack(
-                            (inside, np.sqrt(np.maximum(0, 1 - (inside**2).sum(1, keepdims=True))))))
                     found = nearest_axes(scaled, tables, hashes, probing, seed)
                     for table in range(tables):
                         for probe in range(probing):
@@ -129,9 +131,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     kind = points.schema["embedding"].dataType.simpleString()
     schema = f"table int, bucket bigint, dimension int, point bigint, embedding {kind}"
     place = ["table", "bucket", "dimension"]
-    filed = points.select("point", "embedding").mapInArrow(file(1, False), schema)
-    probing = points.join(asked.select("point").distinct(), "point").select("point", "embedding").mapInArrow(
-        file(probes, True), schema).distinct()
+    whole = lambda df, share: df.select(F.lit(-1).alias("table"), share.alias("bucket"), "dimension", "point", "embedding")
+    shares = asked.count() // BUCKET_ROWS + 1  # of the queries; each meets all these vectors
+    by_length = ["dimension", "length"]
+    many = points.join(F.broadcast(few), by_length, "left_anti").select("point", "embedding")
+    filed = many.mapInArrow(file(1), schema).unionAll(
+        whole(points.join(F.broadcast(few), by_length), F.expr(f"explode(sequence(0L, {shares - 1}L))")))
+    queries = points.join(asked.select("point").distinct(), "point")
+    probing = queries.select("point", "embedding").mapInArrow(file(probes), schema).distinct().unionAll(
+        whole(queries, F.pmod(F.xxhash64("point"), F.lit(shares))))
     pieces = filed.groupBy(place).agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("pieces"))
     filed = filed.join(pieces, place).withColumn("piece", F.pmod(F.xxhash64("point"), "pieces").cast("int")).drop("pieces")
     probing = probing.join(pieces, place).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")

@@ -35,7 +35,8 @@ def recall(got: dict, want: dict) -> float:
 
 
 @pytest.mark.parametrize("lengths, hashes", [(False, 1), (True, 1), (False, 2)])
-def test_finds_most_of_the_nearest(spark, lengths, hashes):
+def test_finds_most_of_the_nearest(spark, monkeypatch, lengths, hashes):
+    monkeypatch.setattr(vs, "WHOLE_ROWS", 50)  # so that buckets are searched
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 24 if hashes == 1 else 8))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -52,6 +53,18 @@ def test_finds_most_of_the_nearest(spark, lengths, hashes):
         assert all(np.isclose(s, np.float32(x[q]).astype(float) @ np.float32(x[i]).astype(float), atol=1e-12) for i, s in near)
 
 
+@pytest.mark.parametrize("spread, longest", [(0, 10), (0, 1.5), (0.7, 1)])
+def test_vectors_of_other_lengths_hide_none(spark, spread, longest):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 64))
+    x *= np.exp(spread * rng.normal(size=(3000, 1))) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= longest
+    rows = [(i, v.tolist(), "") for i, v in enumerate(x)]
+    got = found(vs.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0))
+    want = brute_force(rows, 20)
+    assert all(len(got[q]) == 20 for q in want) and recall(got, want) >= 0.9
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 3])
 def test_copies_ties_and_unusable_vectors(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(vs, "BUCKET_ROWS", bucket_rows)
