@@ -88,7 +88,7 @@ def _usable(vector: Column) -> Column:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 16, probes: int = 8,
                     hashes: int = 1, seed: int = 0) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) that ``is_query`` marks, the
-    ``k`` nearest other rows found: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
+    ``k`` nearest other rows found, or all if there are fewer: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Nearest means largest inner product; ties go to the smaller vec_id. Each of
     ``tables`` has (2 x dimensions) ** ``hashes`` buckets, of which a query sees
@@ -131,7 +131,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     kind = points.schema["embedding"].dataType.simpleString()
     schema = f"table int, bucket bigint, dimension int, point bigint, embedding {kind}"
     place = ["table", "bucket", "dimension"]
-    whole = lambda df, share: df.select(F.lit(-1).alias("table"), share.alias("bucket"), "dimension", "point", "embedding")
+    # New names keep the columns of vectors and queries apart.
+    whole = lambda df, share: df.select(F.lit(-1).alias("table"), share.alias("bucket"), *(
+        F.col(c).alias(c) for c in ("dimension", "point", "embedding")))
     shares = asked.count() // BUCKET_ROWS + 1  # of the queries; each meets all these vectors
     by_length = ["dimension", "length"]
     many = points.join(F.broadcast(few), by_length, "left_anti").select("point", "embedding")
@@ -140,9 +142,6 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
     queries = points.join(asked.select("point").distinct(), "point")
     probing = queries.select("point", "embedding").mapInArrow(file(probes), schema).distinct().unionAll(
         whole(queries, F.pmod(F.xxhash64("point"), F.lit(shares))))
-    pieces = filed.groupBy(place).agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("pieces"))
-    filed = filed.join(pieces, place).withColumn("piece", F.pmod(F.xxhash64("point"), "pieces").cast("int")).drop("pieces")
-    probing = probing.join(pieces, place).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         if not len(queries) or not len(rows):
@@ -160,19 +159,36 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, tables: i
         return pa.table({"point": queries["point"], "found": pa.ListArray.from_arrays(starts, pairs)})
 
     found_type = pa.list_(pa.struct([("distance", pa.float64()), ("point", pa.int64())]))
-    by = [*place, "piece"]
-    found = probing.groupBy(by).cogroup(filed.groupBy(by)).applyInArrow(
-        search, "point bigint, found array<struct<distance:double,point:bigint>>")
-    # At most tables x probes lists of k + 1 for each query (times a large bucket's pieces).
-    # Sorting puts what several buckets gave side by side.
-    ranked = found.groupBy("point").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
-    best = ranked.select("point", F.slice(F.expr(
-        "filter(found, (x, i) -> i = 0 OR x.point <> found[greatest(i - 1, 0)].point)"), 1, k + 1).alias("found"))
-    members = best.select("point", F.explode("found").alias("near")).join(
-        points.select(F.col("point").alias("near_point"), "members"), F.expr("near.point = near_point"))
-    ranked = members.select("point", F.explode(F.transform("members", lambda m: F.struct(
-        F.col("near.distance").alias("distance"), m.alias("vec_id")))).alias("near")).groupBy("point").agg(
-        F.slice(F.array_sort(F.collect_list("near")), 1, k + 1).alias("near"))
+
+    def nearest(filed: DataFrame, probing: DataFrame) -> DataFrame:
+        """The k + 1 nearest rows of each probing point among those filed in its buckets."""
+        pieces = filed.groupBy(place).agg(F.ceil(F.count("*") / BUCKET_ROWS).cast("int").alias("pieces"))
+        filed = filed.join(pieces, place).withColumn("piece", F.pmod(F.xxhash64("point"), "pieces").cast("int")).drop("pieces")
+        probing = probing.join(pieces, place).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
+        by = [*place, "piece"]
+        found = probing.groupBy(by).cogroup(filed.groupBy(by)).applyInArrow(
+            search, "point bigint, found array<struct<distance:double,point:bigint>>")
+        # At most tables x probes lists of k + 1 for each query (times a large bucket's pieces).
+        # Sorting puts what several buckets gave side by side.
+        ranked = found.groupBy("point").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+        best = ranked.select("point", F.slice(F.expr(
+            "filter(found, (x, i) -> i = 0 OR x.point <> found[greatest(i - 1, 0)].point)"), 1, k + 1).alias("found"))
+        members = best.select("point", F.explode("found").alias("near")).join(
+            points.select(F.col("point").alias("near_point"), "members"), F.expr("near.point = near_point"))
+        return members.select("point", F.explode(F.transform("members", lambda m: F.struct(
+            F.col("near.distance").alias("distance"), m.alias("vec_id")))).alias("near")).groupBy("point").agg(
+            F.slice(F.array_sort(F.collect_list("near")), 1, k + 1).alias("near"))
+
+    ranked = cut_lineage(nearest(filed, probing))
+    # Where buckets held too few, all vectors of the dimension are searched.
+    held = points.groupBy("dimension").agg(F.sum(F.size("members")).alias("held"))
+    short = cut_lineage(queries.join(ranked, "point", "left").join(F.broadcast(held), "dimension").where(
+        F.coalesce(F.size("near"), F.lit(0)) < F.least("held", F.lit(k + 1))).select("point", "dimension", "embedding"))
+    if lacking := short.count():
+        shares = lacking // BUCKET_ROWS + 1
+        ranked = ranked.join(short, "point", "left_anti").unionAll(nearest(
+            whole(points, F.expr(f"explode(sequence(0L, {shares - 1}L))")),
+            whole(short, F.pmod(F.xxhash64("point"), F.lit(shares)))))
     others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
     return asked.join(ranked, "point").select("query_id", F.posexplode(others).alias("place", "near")).select(
         "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.distance")).alias("score"))

@@ -65,6 +65,18 @@ def test_vectors_of_other_lengths_hide_none(spark, spread, longest):
     assert all(len(got[q]) == 20 for q in want) and recall(got, want) >= 0.9
 
 
+def test_queries_with_empty_buckets_get_all_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(vs, "WHOLE_ROWS", 5)  # so that buckets are searched
+    rng = np.random.default_rng(6)
+    x = 0.02 * rng.normal(size=(60, 32)) + np.eye(32)[3]
+    x[::5] *= -1  # queries look away from most vectors
+    rows = [(i, v.tolist(), "") for i, v in enumerate(x)] + [(i, rng.normal(size=7).tolist(), "") for i in range(60, 72)]
+    got = found(vs.nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, tables=2, probes=2))
+    want = brute_force(rows, 20)
+    assert {q: len(near) for q, near in got.items()} == {q: len(near) for q, near in want.items()}
+    assert recall(got, want) == 1
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 3])
 def test_copies_ties_and_unusable_vectors(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(vs, "BUCKET_ROWS", bucket_rows)
