@@ -12,6 +12,7 @@ frequent strings of the text that the tokenizer comes from.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -94,10 +95,10 @@ def load_lengths(tokenizer_file: str) -> tuple[str, dict[str, int]]:
     return definition, {s: len(e.ids) for s, e in zip(whole, encoded)}
 
 
-_in_this_worker: dict[int, TokenLengths] = {}
+_in_this_worker: dict[str, TokenLengths] = {}
 
 
-def _lengths_here(key: int, definition: str, frequent: dict[str, int]) -> TokenLengths:
+def _lengths_here(key: str, definition: str, frequent: dict[str, int]) -> TokenLengths:
     """This worker's lengths for one tokenizer, kept from task to task."""
     if key not in _in_this_worker:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -114,12 +115,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
     token, which is the library's default. A NULL text is empty and has no
     tokens. Repeated rows stay repeated, further columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_lengths(tokenizer_file))
+    lengths = load_lengths(tokenizer_file)
+    key = hashlib.sha256(lengths[0].encode()).hexdigest()
+    shared = docs.sparkSession.sparkContext.broadcast(lengths)
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = _lengths_here(shared.id if hasattr(shared, "id") else 0, *shared.value)
+        lengths = _lengths_here(key, *shared.value)
         for batch in batches:
             tokens = [lengths.count(text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(tokens, pa.int64())],

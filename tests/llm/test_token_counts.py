@@ -4,7 +4,7 @@ import os
 import random
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from ridelake.llm import token_counts as tc
 
@@ -49,3 +49,14 @@ def test_rows(spark, file):
 def test_other_kinds_of_tokenizer_are_refused(file):
     with pytest.raises(ValueError):
         tc.load_lengths(os.path.join(os.path.dirname(file), "word_bpe_49k.json"))
+
+
+def test_tokenizers_of_one_session_keep_their_own_counts(spark, tmp_path):
+    letters = {c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}
+    docs = spark.createDataFrame([(i, "hehe") for i in range(64)], "doc_id bigint, text string")
+    for name, merges, n_tokens in (("bytes", [], 4), ("pairs", [("h", "e")], 2)):
+        tokenizer = Tokenizer(models.BPE(letters | {a + b: 256 for a, b in merges}, merges))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        tokenizer.decoder = decoders.ByteLevel()
+        tokenizer.save(str(tmp_path / name))
+        assert {r.n_tokens for r in tc.count_tokens(docs, str(tmp_path / name)).collect()} == {n_tokens}
