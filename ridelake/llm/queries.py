@@ -7,12 +7,13 @@ row per document, page or query with the operator's result.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import (
-    contamination, near_duplicates, personal_data, sharding, site_lines, source_mixing, token_counts, toxicity,
+    contamination, manifest, near_duplicates, personal_data, sharding, site_lines, source_mixing, token_counts, toxicity,
     vector_search, web_archive,
 )
 from ridelake.llm.common import text_or_empty, utf8_bytes
@@ -92,3 +93,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = web_archive.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return web_archive.read_records(index, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document checked against the manifest of all; as a drill, a fifth of the texts have lost their capitals."""
+    hit = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    return manifest.prove_rows(read_table(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                               group="source", order="doc_id",
+                               found={"text": F.when(hit, lowered).otherwise(F.col("text"))})
