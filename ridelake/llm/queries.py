@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import (
-    contamination, manifest, near_duplicates, personal_data, sharding, site_lines, source_mixing, token_counts, toxicity,
-    vector_search, web_archive,
+    collocations, contamination, language_model, manifest, near_duplicates, personal_data, sharding, site_lines,
+    source_mixing, token_counts, toxicity, vector_search, web_archive,
 )
 from ridelake.llm.common import text_or_empty, utf8_bytes
 from ridelake.session import work_path
@@ -95,6 +95,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def modelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by a model of four fifths of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return language_model.score_texts(documents, ~held_out).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
+
+
 def proven_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document checked against the manifest of all; as a drill, a fifth of the texts have lost their capitals."""
     hit = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
