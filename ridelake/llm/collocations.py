@@ -11,19 +11,25 @@ cut back to their frequent beginning before the ROLLUP, which then sums few rows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import text_or_empty
+from ridelake.llm.language_model import mix
 from ridelake.operators.trip_analytics import top_k_per_group
 from ridelake.session import cut_lineage
 
 TOKENS_AT_ONCE = 1 << 21
+# Text whose windows make up one bucket, about 100 MB in memory.
+BUCKET_BYTES = 1 << 24
 NO_LANGUAGE = "und"
 
 # A-Z in lower case, tabs as spaces, and all marks that end a piece as line feeds.
@@ -36,56 +42,104 @@ def words_and_breaks(text: bytes) -> list[bytes]:
     return text.translate(_READ).replace(b"\n", b" " + _BREAK + b" ").split()
 
 
-def count_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang``, words ``w1`` to ``w<longest>`` (empty text behind a piece's end) and how often
-    they occur, ``n``. Tasks add up what they have read; a window can still come from several."""
-    names = [f"w{k}" for k in range(1, longest + 1)]
+def group_starts(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Where a new group of equal rows begins; equal rows lie together."""
+    return np.flatnonzero(np.any([np.diff(c, prepend=-1) != 0 for c in columns], axis=0))
+
+
+def by_words(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Order of the rows by their words, given as numbers from 0."""
+    return np.lexsort((*columns[:1:-1], columns[0].astype(np.int64) << 32 | columns[1]))
+
 
+def read_windows(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
+    """Windows with their counts, packed by ``lang`` and ``bucket``, a number that the first two words decide.
+
+    ``words`` holds ``longest`` words for each window, separated by spaces and empty behind the
+    piece's end, and ``n`` the counts. Tasks add up two million words before they send anything,
+    so a frequent phrase can't burden its bucket."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(ids: dict[bytes, int], texts: list[np.ndarray], langs: list[str]) -> Iterator[pa.RecordBatch]:
+        def counted(lang: str, texts: list[np.ndarray], words: pa.Array, hashes: np.ndarray) -> pa.RecordBatch:
             stream = np.concatenate([*texts, np.zeros(longest, np.int32)])
             columns, size = [stream[:-longest]], len(stream) - longest
             for k in range(1, longest):
                 columns.append(np.where(columns[-1] == 0, 0, stream[k:k + size]))
-            kinds = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
-            lang = np.repeat(np.array([kinds[x] for x in langs], np.int32), [len(t) for t in texts])
-            table = pa.table([pa.array(c[columns[0] > 0]) for c in (lang, *columns)], names=["lang", *names])
-            table = table.group_by(["lang", *names], use_threads=False).aggregate([([], "count_all")])
+            columns = [c[stream[:-longest] > 0] for c in columns]
+            order = by_words(columns)
+            columns = [c[order] for c in columns]
+            new = group_starts(columns)
+            n, columns = np.diff(np.append(new, len(order))), [c[new] for c in columns]
+            bucket = (mix(hashes[columns[0]], hashes[columns[1]]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            first = group_starts([bucket[order]])
+            ends = np.append(first, len(order)).astype(np.int32)
+            together = pa.ListArray.from_arrays(ends * longest, words.take(pa.array(np.stack(columns, 1)[order].ravel())))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(first), pa.string()), pa.array(bucket[order][first]), pc.binary_join(together, " "),
+                 pa.ListArray.from_arrays(ends, pa.array(n[order], pa.int32()))], names=["lang", "bucket", "words", "n"])
+
+        def all_counted(ids: dict[bytes, int], texts: dict[str, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
             words = pa.array([b"", *list(ids)[1:]], pa.binary()).cast(pa.string())
-            for part in table.to_batches(max_chunksize=1 << 16):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(kinds), pa.string()).take(part["lang"]), *[words.take(part[w]) for w in names],
-                     part["count_all"]], names=["lang", *names, "n"])
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in ids], np.uint64)
+            for lang, own in texts.items():
+                if any(len(t) > 1 for t in own):
+                    yield counted(lang, own, words, hashes)
 
-        ids, texts, langs, size = {_BREAK: 0}, [], [], 0
+        ids, texts, size = {_BREAK: 0}, defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = [ids.setdefault(w, len(ids)) for w in words_and_breaks(text.as_py())]
-                texts.append(np.array(found + [0], np.int32))
-                langs.append(lang)
+                texts[lang].append(np.array(found + [0], np.int32))
                 size += len(found)
                 if size >= TOKENS_AT_ONCE:
-                    yield from counted(ids, texts, langs)
-                    ids, texts, langs, size = {_BREAK: 0}, [], [], 0
-        if texts:
-            yield from counted(ids, texts, langs)
+                    yield from all_counted(ids, texts)
+                    ids, texts, size = {_BREAK: 0}, defaultdict(list), 0
+        yield from all_counted(ids, texts)
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                        text_or_empty().cast("binary").alias("text")).mapInArrow(
-        count, ", ".join(["lang string", *[f"{w} string" for w in names], "n bigint"]))
+        count, "lang string, bucket bigint, words string, n array<int>")
+
+
+def count_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang``, words ``w1`` to ``w<longest>`` and count ``n`` of all windows, each cut back to its longest
+    beginning that occurs ``least`` times or more, a single word at least. Rows can repeat."""
+    names = [f"w{k}" for k in range(1, longest + 1)]
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text_or_empty()).cast("bigint")), F.lit(0))).first()[0]
+
+    def merge(key: tuple, packed: pa.Table) -> pa.Table:
+        words = pc.list_flatten(pc.split_pattern(packed["words"], " ")).combine_chunks().dictionary_encode()
+        if isinstance(words, pa.ChunkedArray):
+            words = words.combine_chunks()
+        pad = pc.index(words.dictionary, "").as_py()
+        rows = words.indices.to_numpy(zero_copy_only=False).reshape(-1, longest)
+        n = pc.list_flatten(packed["n"]).to_numpy().astype(np.int64)
+        order = by_words(list(rows.T))
+        rows, n = rows[order], n[order]
+        short = np.zeros(len(rows), bool)
+        cut = rows.copy()
+        for length in range(2, longest + 1):
+            new = group_starts(list(rows[:, :length].T))
+            short |= np.repeat(np.add.reduceat(n, new) < least, np.diff(np.append(new, len(rows))))
+            cut[short, length - 1] = pad
+        # Words of what was cut off come together again.
+        order = by_words(list(cut.T))
+        cut, n = cut[order], n[order]
+        new = group_starts(list(cut.T))
+        return pa.table([pa.array([key[0].as_py()] * len(new), pa.string()),
+                         *[words.dictionary.take(pa.array(c)) for c in cut[new].T], pa.array(np.add.reduceat(n, new))],
+                        names=["lang", *names, "n"])
+
+    return read_windows(docs, longest, 1 + size // BUCKET_BYTES).groupBy("lang", "bucket").applyInArrow(
+        merge, ", ".join(["lang string", *[f"{w} string" for w in names], "n bigint"]))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang``, ``words`` and count ``n`` of all phrases of up to ``longest`` words that occur at
     least ``least`` times, and per language one row without words that counts them all."""
     names = [f"w{k}" for k in range(1, longest + 1)]
-    # Windows with the same first two words meet, so the counts of all longer phrases are complete in one task.
-    windows = count_windows(docs, longest).repartition("lang", *names[:2]).groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    counts = {w: F.sum("n").over(Window.partitionBy(*names[:k], "lang")) for k, w in enumerate(names[:-1], 1) if k > 1}
-    cut = windows.select("lang", names[0], *[
-        F.when((counts[w] if w in counts else F.col("n")) >= least, F.col(w)).otherwise("").alias(w) for w in names[1:]], "n")
-    summed = cut.groupBy("lang", *names).agg(F.sum("n").alias("n")).rollup("lang", *names).agg(
-        F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    summed = count_windows(docs, longest, least).groupBy("lang", *names).agg(F.sum("n").alias("n")).rollup(
+        "lang", *names).agg(F.sum("n").alias("n"))
     # A phrase ends at its last column that isn't summed over; padding there means a shorter phrase.
     length = sum((F.col(w).isNotNull().cast("int") for w in names), F.lit(0))
     words = F.slice(F.array(*names), F.lit(1), length)
