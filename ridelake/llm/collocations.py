@@ -42,6 +42,14 @@ def words_and_breaks(text: bytes) -> list[bytes]:
     return text.translate(_READ).replace(b"\n", b" " + _BREAK + b" ").split()
 
 
+def numbered_words() -> defaultdict[bytes, int]:
+    """Gives each new word the next number; a break is 0."""
+    ids: defaultdict[bytes, int] = defaultdict()
+    ids.default_factory = ids.__len__
+    ids[_BREAK] = 0
+    return ids
+
+
 def group_starts(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Where a new group of equal rows begins; equal rows lie together."""
     return np.flatnonzero(np.any([np.diff(c, prepend=-1) != 0 for c in columns], axis=0))
@@ -49,7 +57,14 @@ def group_starts(columns: Sequence[np.ndarray]) -> np.ndarray:
 
 def by_words(columns: Sequence[np.ndarray]) -> np.ndarray:
     """Order of the rows by their words, given as numbers from 0."""
-    return np.lexsort((*columns[:1:-1], columns[0].astype(np.int64) << 32 | columns[1]))
+    key, bits = np.zeros(len(columns[0]), np.int64), 0
+    for column in columns:
+        width = int(column.max(initial=0)).bit_length()
+        if bits + width > 63:  # number the different beginnings instead
+            key = np.unique(key, return_inverse=True)[1]
+            bits = len(key).bit_length()
+        key, bits = key << width | column, bits + width
+    return np.argsort(key)
 
 
 def read_windows(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
@@ -85,15 +100,15 @@ def read_windows(docs: DataFrame, longest: int, buckets: int) -> DataFrame:
                 if any(len(t) > 1 for t in own):
                     yield counted(lang, own, words, hashes)
 
-        ids, texts, size = {_BREAK: 0}, defaultdict(list), 0
+        ids, texts, size = numbered_words(), defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = [ids.setdefault(w, len(ids)) for w in words_and_breaks(text.as_py())]
-                texts[lang].append(np.array(found + [0], np.int32))
+                found = [*words_and_breaks(text.as_py()), _BREAK]
+                texts[lang].append(np.fromiter(map(ids.__getitem__, found), np.int32, len(found)))
                 size += len(found)
                 if size >= TOKENS_AT_ONCE:
                     yield from all_counted(ids, texts)
-                    ids, texts, size = {_BREAK: 0}, defaultdict(list), 0
+                    ids, texts, size = numbered_words(), defaultdict(list), 0
         yield from all_counted(ids, texts)
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
