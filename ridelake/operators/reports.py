@@ -335,3 +335,39 @@ SELECT company_name, ride_date, ride_dow, member, total_rides, total_rides_under
        count(*) AS copies
 FROM hourly_usage GROUP BY ALL
 """
+
+
+SUBTOTAL_KEYS = ("company_name", "ride_year", "ride_month", "ride_dow", "member")
+
+
+def ride_subtotals(facts: DataFrame) -> DataFrame:
+    """Ride counts for every combination of company, year, month, weekday and member label.
+
+    ``grouped_by`` names the columns that a row is grouped by, so that a NULL value and a
+    column that is summed over stay apart. Facts are first combined at the finest
+    level; all 32 groupings are then made from those few rows in one pass."""
+    measures = ("total_rides", "total_rides_under_30min", "total_rides_greater_30min")
+    finest = facts.select(
+        "company_name", year_or_zero(F.col("ride_date")).alias("ride_year"), month_or_zero(F.col("ride_date")).alias("ride_month"),
+        "ride_dow", "member", *measures).groupBy(*SUBTOTAL_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
+    grouped_by = F.concat_ws(",", *[F.when(F.grouping(k) == 0, k) for k in SUBTOTAL_KEYS])
+    return finest.cube(*SUBTOTAL_KEYS).agg(
+        grouped_by.alias("grouped_by"), *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures]).select(
+        "grouped_by", *SUBTOTAL_KEYS, *measures)
+
+
+RIDE_SUBTOTALS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(company_name) = 0 THEN 'company_name' END,
+                 CASE WHEN grouping(ride_year) = 0 THEN 'ride_year' END,
+                 CASE WHEN grouping(ride_month) = 0 THEN 'ride_month' END,
+                 CASE WHEN grouping(ride_dow) = 0 THEN 'ride_dow' END,
+                 CASE WHEN grouping(member) = 0 THEN 'member' END) AS grouped_by,
+       company_name, ride_year, ride_month, ride_dow, member,
+       CAST(sum(total_rides) AS BIGINT) AS total_rides,
+       CAST(sum(total_rides_under_30min) AS BIGINT) AS total_rides_under_30min,
+       CAST(sum(total_rides_greater_30min) AS BIGINT) AS total_rides_greater_30min
+FROM (SELECT *, coalesce(CAST(year(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_year,
+             coalesce(CAST(month(ride_date AT TIME ZONE 'UTC') AS BIGINT), 0) AS ride_month
+      FROM hourly_usage)
+GROUP BY CUBE (company_name, ride_year, ride_month, ride_dow, member)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import reports, selections
+from ridelake.operators import level_changes, reports, selections
 from ridelake.sources.tables import read_hourly_usage
 from ridelake.session import cut_lineage, ensure_utc, work_path
 
@@ -22,6 +22,14 @@ def yearly_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.yearly_rides(_facts(spark, tables_dir))
 
 
+def ride_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ride_subtotals(_facts(spark, tables_dir))
+
+
+def riding_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_changes.riding_level_changes(reports.monthly_rides(_facts(spark, tables_dir)))
+
+
 def monthly_rider_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_rider_mix(_facts(spark, tables_dir))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import trip_analytics as ta
-from ridelake.operators import bikes_in_use, station_directory as stations
+from ridelake.operators import (
+    bikes_in_use, double_reports, duration_summaries, opening_stock, station_directory as stations,
+)
 from ridelake.operators.facts import hourly_facts, ordered_facts
-from ridelake.session import cut_lineage, ensure_utc
+from ridelake.session import cut_lineage, ensure_utc, work_path
 from ridelake.sources.feed_lines import FeedTables, classify_lines, load_trips, type_trips
 from ridelake.sources.tables import RIDER_CLASSES, read_table
 
@@ -129,11 +131,36 @@ def ride_measures_by_sql(spark: SparkSession, tables_dir: str, company: str | No
     return ta.ride_measures_by_sql(trips_of(spark, tables_dir), company, column)
 
 
-def peak_bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timed_trips_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical trips with ``ride_seconds``, whatever unit their feed delivers."""
     ensure_utc(spark)
     tables = FeedTables.read(spark, tables_dir)
     trips = type_trips(classify_lines(tables), carry=("layout",))
-    return bikes_in_use.peak_bikes_in_use(bikes_in_use.with_ride_seconds(trips, tables.headers))
+    return bikes_in_use.with_ride_seconds(trips, tables.headers)
+
+
+def peak_bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bikes_in_use.peak_bikes_in_use(timed_trips_of(spark, tables_dir))
+
+
+def station_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return opening_stock.station_opening_stock(timed_trips_of(spark, tables_dir))
+
+
+def match_trips_reported_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return double_reports.match_double_reports(trips_of(spark, tables_dir))
+
+
+def nearby_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.nearby_stations(station_directory(spark, tables_dir))
+
+
+def period_duration_percentiles(spark: SparkSession, tables_dir: str, first_day: str = "2018-04-01",
+                                last_day: str = "2018-09-30") -> DataFrame:
+    """Store the duration summaries of all trips, then answer the period from them."""
+    path = work_path(spark, "duration-summaries")
+    duration_summaries.write_duration_summaries(trips_of(spark, tables_dir), path)
+    return duration_summaries.period_duration_percentiles(spark, path, first_day, last_day)
 
 
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

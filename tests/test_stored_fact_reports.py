@@ -24,6 +24,7 @@ CASES = [
     ("monthly_riding_hours", jobs.monthly_riding_hours, reports.MONTHLY_RIDING_HOURS_SQL),
     ("peak_hour_by_company_month", jobs.peak_hour_by_company_month,
      reports.PEAK_HOUR_BY_COMPANY_MONTH_SQL),
+    ("ride_subtotals", jobs.ride_subtotals, reports.RIDE_SUBTOTALS_SQL),
     ("year_options", jobs.year_options, selections.YEAR_OPTIONS_SQL),
     ("company_year_summary", jobs.company_year_summary, reports.COMPANY_YEAR_SUMMARY_SQL),
     ("company_options", jobs.company_options, selections.COMPANY_OPTIONS_SQL),
