@@ -62,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
         spans += [("ip", *m.span()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
         spans += [("card", *m.span()) for m in _CARD.finditer(text)
                   if 12 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
