@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CONF_PREFIX = "spark.ridelake.jdbc."
 # Databases serve few connections; more tasks than this share them.
@@ -75,3 +76,23 @@ def read_jdbc(spark: SparkSession, target: JdbcTarget, partition_column: str | N
                   .option("lowerBound", str(lower)).option("upperBound", str(upper))
                   .option("numPartitions", str(num_partitions)))
     return reader.load()
+
+
+def read_jdbc_evenly(spark: SparkSession, target: JdbcTarget, column: str, like: DataFrame,
+                     num_partitions: int = MAX_CONNECTIONS) -> DataFrame:
+    """Read a table in parallel ranges of a timestamp ``column`` that hold about as many rows each.
+
+    ``like`` has the same rows or a fair sample of them: the ranges end at its
+    quantiles. Rows without a time belong to the first range, so every row is read exactly once.
+    """
+    shares = [i / num_partitions for i in range(1, num_partitions)]
+    ends = like.agg(F.percentile_approx(column, shares)).first()[0] or [] if shares else []
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url)
+    stored = next(c for c in read_jdbc(spark, target).columns if c.lower() == column.lower())
+    name = dialect.quoteIdentifier(stored)
+    limits = [f"{{ts '{end:%Y-%m-%d %H:%M:%S}'}}" for end in sorted(set(ends))]
+    if not limits:
+        return read_jdbc(spark, target)
+    ranges = [f"{name} < {limits[0]} OR {name} IS NULL",
+              *[f"{name} >= {a} AND {name} < {b}" for a, b in zip(limits, limits[1:])], f"{name} >= {limits[-1]}"]
+    return spark.read.jdbc(target.url, target.table, predicates=ranges, properties=target.properties())

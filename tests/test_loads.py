@@ -104,3 +104,20 @@ def test_jdbc_range_read_returns_each_row_once(spark, small_dir):
     assert back.count() == facts.count()
     assert back.agg(F.sum("TOTAL_RIDES")).collect()[0][0] == facts.agg(
         F.sum("total_rides")).collect()[0][0]
+
+
+def test_even_ranges_of_skewed_facts(spark):
+    """Made-up facts: most of them in one month, some without a time."""
+    import uuid
+
+    from ridelake.sources.jdbc import JdbcTarget, read_jdbc_evenly, write_jdbc
+    hour = F.expr("make_interval(0, 0, 0, 0, CASE WHEN id % 10 = 0 THEN id * 8 ELSE id % 700 END)")
+    facts = spark.range(4000).select("id", F.when(F.col("id") % 100 != 3, F.lit("2016-01-01").cast("timestamp") + hour).alias("ride_date"))
+    target = JdbcTarget(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true",
+                        table="FACTS", driver="org.apache.derby.jdbc.EmbeddedDriver")
+    write_jdbc(facts, target)
+    back = read_jdbc_evenly(spark, target, "ride_date", facts)
+    assert _same(back.toDF("id", "ride_date"), facts)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * 4000 / 8
+    assert read_jdbc_evenly(spark, target, "ride_date", facts.limit(0)).count() == 4000
