@@ -35,7 +35,7 @@ def _digest(links: DataFrame) -> tuple:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node with a link.
 
-    ``links`` has long columns ``a`` and ``b``; order, repeats and links of a
+    ``links`` has columns ``a`` and ``b`` of one type that can be ordered; order, repeats and links of a
     node to itself don't matter, links with a NULL end are ignored. Without
     links the result is empty. Each pass is checkpointed, so a lost executor
     costs one pass at most.

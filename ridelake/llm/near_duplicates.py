@@ -159,13 +159,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     are ignored.
     """
     prints = cut_lineage(add_fingerprints(docs, words))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    group = connected_components(fingerprint_links(prints, max_bits))
-    grouped = (first.join(group, first.fingerprint == group.node, "left")
-               .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(grouped.join(named, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    # Nodes are ordered by their smallest id, so the smallest node of a group names it.
+    node = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")
+    nodes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).select(
+        "fingerprint", node.alias("node")))
+    links = fingerprint_links(nodes, max_bits)
+    for end in ("a", "b"):
+        links = links.join(nodes.select(F.col("fingerprint").alias(end), F.col("node").alias(f"{end}_node")), end)
+    group = connected_components(links.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))).select(
+        F.col("node.fingerprint").alias("fingerprint"), "component")
+    named = nodes.join(group, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "node")["first_id"].alias("component_id"))
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -1,9 +1,9 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-A text is compared with labelled examples by the cosine of TF-IDF vectors. The
-vectors hold the terms that speak for toxicity: words and word beginnings that
-stand in toxic examples more often than chance explains. The nearest examples
-vote with their similarity as weight, and are returned as evidence.
+A text is compared with labelled examples by the cosine of TF-IDF vectors over all
+their words. Terms that speak for toxicity, words and word beginnings that stand in
+toxic examples more often than chance explains, weigh more than others. The nearest
+examples vote with their similarity as weight, and are returned as evidence.
 
 An inverted index finds them exactly without comparing all examples: it keeps
 each term's largest weight in every block of examples, which bounds what a block
@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from ridelake.llm.common import text_or_empty
 from ridelake.session import cut_lineage
 
 BEGINNING = 5
-BLOCK = 64
+BLOCK = 1024
+EMPHASIS = 4.0
 MAX_TERMS = 5000
 _WORD = re.compile(r"\w+")
 
@@ -47,22 +48,23 @@ def distinct_terms(text: str) -> set[str]:
 
 
 class TermWeights:
-    """TF-IDF vectors of unit length over a fixed vocabulary."""
+    """TF-IDF vectors of unit length over all words of the examples. Terms that speak for toxicity
+    weigh ``EMPHASIS`` times as much, so that they rather than the topic decide which texts are near."""
 
-    def __init__(self, document_share: dict[str, float]):
+    def __init__(self, document_share: dict[str, float], speaking: Container[str] = ()):
         self.column = {term: i for i, term in enumerate(document_share)}
-        self.rarity = np.array([1 - math.log(share) for share in document_share.values()])
+        self.weight = np.array([(1 - math.log(share)) * (EMPHASIS if term in speaking else 1)
+                                for term, share in document_share.items()])
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Columns and weights; both empty if the text has none of the terms."""
-        words = words_of(text)
-        found: Counter[int] = Counter()
-        hits = {w: [c for t in (w, _beginning(w)) if (c := self.column.get(t)) is not None] for w in set(words)}
-        if hits := {w: columns for w, columns in hits.items() if columns}:
-            for w in words:
-                found.update(hits.get(w, ()))
+        found: dict[int, int] = {}
+        for word, times in Counter(words_of(text)).items():
+            for term in (word, _beginning(word)):
+                if (column := self.column.get(term)) is not None:
+                    found[column] = found.get(column, 0) + times
         columns = np.fromiter(found, np.int64, len(found))
-        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.rarity[columns]
+        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.weight[columns]
         return columns, weights / (np.linalg.norm(weights) or 1)
 
 
@@ -74,28 +76,31 @@ class BlockMaxIndex:
         order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], i))
         self.ids, self.labels = ids[order], labels[order]
         self.blocks = []
-        self.most = np.zeros((terms, -(-len(order) // BLOCK)))
-        for b in range(self.most.shape[1]):
+        self.most = np.zeros((-(-len(order) // BLOCK), terms))
+        for b, most in enumerate(self.most):
             members = [vectors[i] for i in order[b * BLOCK:(b + 1) * BLOCK]]
             row = np.repeat(np.arange(len(members)), [len(c) for c, _ in members])
             columns, weights = (np.concatenate(x) for x in zip(*members))
-            np.maximum.at(self.most[:, b], columns, weights)
-            self.blocks.append((row, columns, weights, len(members)))
+            np.maximum.at(most, columns, weights)
+            by_term = np.argsort(columns, kind="stable")
+            starts = np.searchsorted(columns[by_term], np.arange(terms + 1))
+            self.blocks.append((starts, row[by_term], weights[by_term], len(members)))
 
     def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples with a common term,
         nearest first, ties by id."""
-        bounds = weights @ self.most[columns]
-        dense = np.zeros(len(self.most))
-        dense[columns] = weights
+        bounds = self.most[:, columns] @ weights
         at, cosines = np.empty(0, np.int64), np.empty(0)
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= 0 or len(at) == k and bounds[b] < cosines[-1] - 1e-12:
                 break
-            row, terms, own, size = self.blocks[b]
-            found = np.bincount(row, own * dense[terms], size)
-            at = np.concatenate((at, b * BLOCK + np.flatnonzero(found > 0)))
-            cosines = np.concatenate((cosines, found[found > 0]))
+            starts, row, own, size = self.blocks[b]
+            first, count = starts[columns], starts[columns + 1] - starts[columns]
+            postings = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            found = np.bincount(row[postings], own[postings] * np.repeat(weights, count), size)
+            least = max(1e-300, cosines[-1] - 1e-9 if len(at) == k else 0, np.partition(found, -k)[-k] - 1e-9 if size > k else 0)
+            near = np.flatnonzero(found >= least)
+            at, cosines = np.concatenate((at, b * BLOCK + near)), np.concatenate((cosines, found[near]))
             best = np.lexsort((self.ids[at], -cosines.round(12)))[:k]
             at, cosines = at[best], cosines[best]
         return at, cosines
@@ -122,16 +127,16 @@ def speaking_terms(counts: dict[str, tuple[int, int]], tested: int, examples: in
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, prior_weight: float = 3.0,
-                   max_examples: int = 20_000) -> DataFrame:
+                   max_examples: int = 5_000) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``score`` (0 to 1) and ``evidence``, its nearest
     examples as (doc_id, similarity, toxic), nearest first.
 
     Examples are the documents that ``labels`` (doc_id, toxic 0 or 1) names; of
-    more than ``max_examples`` a sample by the hash of doc_id. A document is never
-    its own example. The score is the similarity-weighted share of toxic
+    more than ``max_examples`` a sample by the hash of doc_id. An example with the very
+    same text doesn't count, so equal texts score alike. The score is the similarity-weighted share of toxic
     neighbours, with the share among all examples counted in as a neighbour of
-    similarity ``prior_weight``; a text without a telling term, a NULL or empty
-    one too, gets that share, and 0 if there are no examples. Repeated rows stay
+    similarity ``prior_weight``; a text without a word in common with
+    them, a NULL or empty one too, gets that share, and 0 if there are no examples. Repeated rows stay
     repeated, further columns are ignored.
     """
     spark = docs.sparkSession
@@ -141,7 +146,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, pri
                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     # max_examples rows at most; of equal texts one is enough
     examples = cut_lineage(texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(
-        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "text", "toxic"))
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select(
+        "doc_id", "text", "toxic", F.xxhash64("text").alias("text_key")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -163,34 +169,38 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, pri
     telling = tested.where(F.col("hits") > 2 * share * F.col("n")).where("hits > 2").orderBy(
         F.col("hits").desc(), "term").limit(20 * MAX_TERMS)
     frequent = {r.term: (r.n, r.hits) for r in telling.collect()}
-    weights = TermWeights(speaking_terms(frequent, tested.count(), total, toxic))
+    speaking = speaking_terms(frequent, tested.count(), total, toxic)
+    # All words of at most max_examples texts.
+    words = counted.where(~F.col("term").endswith("*")).select("term", F.col("n") / total).toPandas()
+    weights = TermWeights(dict(zip(*(words[c] for c in words.columns))) | speaking, speaking)
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, y, *v) for i, text, y in zip(*(c.to_pylist() for c in batch.columns))
+            rows = [(i, y, key, *v) for i, text, y, key in zip(*(c.to_pylist() for c in batch.columns))
                     if len((v := weights.vector(text))[0])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types],
-                names=["doc_id", "toxic", "columns", "weights"])
+                names=["doc_id", "toxic", "text_key", "columns", "weights"])
 
     id_type = docs.schema["doc_id"].dataType
-    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.float64())]
-    vectors = examples.mapInArrow(embed, "doc_id bigint, toxic int, columns array<bigint>, weights array<double>")
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64())]
+    vectors = examples.mapInArrow(
+        embed, "doc_id bigint, toxic int, text_key bigint, columns array<bigint>, weights array<double>")
     found = vectors.toPandas().sort_values("doc_id")
     index = BlockMaxIndex([(np.array(c, np.int64), np.array(w)) for c, w in zip(found["columns"], found["weights"])],
                           found["doc_id"].to_numpy(np.int64),
                           found["toxic"].to_numpy(np.int64), len(weights.column)) if len(found) else None
-    shared = spark.sparkContext.broadcast((weights, index))
+    shared = spark.sparkContext.broadcast((weights, index, dict(zip(found["doc_id"], found["text_key"]))))
     near = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, index = shared.value
+        weights, index, text_keys = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for text_key, text in zip(batch.column(2).to_pylist(), batch.column(1)):
                 columns, own = weights.vector(text.as_py()) if index else ((), ())
                 at, cosines = index.nearest(columns, own, neighbours + 1) if len(columns) else (np.empty(0, int),) * 2
-                others = np.flatnonzero(index.ids[at] != doc_id)[:neighbours] if len(at) else at
+                others = np.array([i for i, e in enumerate(at) if text_keys[index.ids[e]] != text_key][:neighbours], int)
                 at, cosines = at[others], cosines[others]
                 votes = index.labels[at] if len(at) else at
                 scores.append((prior_weight * share + (votes * cosines).sum()) / (prior_weight + cosines.sum()))
@@ -202,7 +212,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, pri
     schema = T.StructType([T.StructField("doc_id", id_type), T.StructField("score", T.DoubleType()),
                            T.StructField("evidence", T._parse_datatype_string(
                                "array<struct<doc_id:bigint,similarity:double,toxic:int>>"))])
-    return texts.mapInArrow(score, schema)
+    return texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(score, schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

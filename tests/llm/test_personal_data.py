@@ -37,7 +37,8 @@ def test_patterns_find_what_plain_expressions_find():
 
 
 @pytest.mark.parametrize("text", ["a" * 300_000, "1" * 300_000, "1." * 150_000, "+1" + " " * 300_000, "@" * 300_000,
-                                  "a@" * 100_000, "1 " * 150_000, "a.b" * 100_000 + "@", "at dot " * 40_000])
+                                  "a@" * 100_000, "1 " * 150_000, "a.b" * 100_000 + "@", "at dot " * 40_000,
+                                  "0" * 5000 + ".1.1.1"])
 def test_long_runs_take_little_time(text):
     field = pd_.trained_field()
     known = pd_.pattern_spans(text)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -34,6 +36,7 @@ def test_held_out_texts_are_told_apart(spark):
     assert len(scored) == 903 and all(0 <= r.score <= 1 for r in scored.values())
     assert all((scored[i].score >= 0.5) == bool(y) for i, _, y in rows if i % 4 == 0)
     assert all(i != e.doc_id for i, r in scored.items() for e in r.evidence)
+    assert len(scored[7].evidence) == 15  # clean texts have neighbours too
     assert scored[5000].score == scored[5001].score < 0.5 and scored[0].evidence[0].toxic == 1
     kept = tx.drop_toxic(docs, labels)
     assert kept.columns == docs.columns
@@ -67,3 +70,42 @@ def test_without_useful_labels(spark, labelled):
     share = float(bool(labelled) and labelled[0][1])
     assert {r.score for r in tx.score_toxicity(docs, labels).collect()} == {share}
     assert tx.score_toxicity(docs.limit(0), labels).count() == 0
+
+
+def test_scores_equal_a_plain_comparison_with_all_examples(spark):
+    """Weights of TF-IDF by the formula, all pairs, and copies that must score alike."""
+    rows = corpus(240, 4)
+    rows += [(1000 + i, text, toxic) for i, text, toxic in rows[:30]]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    labels = [(i, y) for i, _, y in rows if i % 3]
+    got = {r.doc_id: r for r in tx.score_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int")).collect()}
+    texts, toxic = {i: t for i, t, _ in rows}, dict(labels)
+    examples = {}
+    for i in sorted(toxic):
+        examples.setdefault(texts[i], [i, toxic[i]])
+    share = sum(y for _, y in examples.values()) / len(examples)
+    tested: Counter = Counter()
+    hits: Counter = Counter()
+    for text, (_, y) in examples.items():
+        tested.update(terms := tx.distinct_terms(text))
+        hits.update({t: y for t in terms})
+    counts = {t: (n, hits[t]) for t, n in tested.items() if n > 2}
+    speaking = tx.speaking_terms({t: c for t, c in counts.items() if c[1] > max(2, 2 * share * c[0])},
+                                 len(counts), len(examples), round(share * len(examples)))
+    assert speaking
+
+    def vector(text: str) -> dict[str, float]:
+        times = Counter(t for w in tx.words_of(text) for t in {w, w[:5] + "*"})
+        found = {t: (1 + math.log(n)) * (1 - math.log(tested[t] / len(examples))) * (tx.EMPHASIS if t in speaking else 1)
+                 for t, n in times.items() if t in speaking or t in tested and not t.endswith("*")}
+        length = math.sqrt(sum(w * w for w in found.values()))
+        return {t: w / length for t, w in found.items()}
+
+    vectors = {text: vector(text) for text in texts.values()}
+    for i, text in texts.items():
+        near = sorted(((-round(sum(w * vectors[other].get(t, 0) for t, w in vectors[text].items()), 12), j, y)
+                       for other, (j, y) in examples.items() if other != text))[:15]
+        near = [(-c, y) for c, _, y in near if c < 0]
+        want = (3 * share + sum(c * y for c, y in near)) / (3 + sum(c for c, _ in near))
+        assert got[i].score == pytest.approx(want, abs=1e-6)
+    assert all(got[i].score == got[1000 + i].score for i in range(30))
