@@ -28,6 +28,8 @@ from ridelake.session import cut_lineage
 
 BEGINNING = 5
 BLOCK = 1024
+COMMON = 20
+TEXTS_AT_ONCE = 64
 EMPHASIS = 4.0
 MAX_TERMS = 5000
 _WORD = re.compile(r"\w+")
@@ -69,39 +71,65 @@ class TermWeights:
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine."""
+    """Exact nearest examples by cosine.
+
+    Terms of over a ``COMMON``th of the examples have no postings: what they add to the
+    cosines is one product of matrices for many texts at once."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray, labels: np.ndarray, terms: int):
         # Examples with the same strongest term lie together, which tightens the bounds.
         order = sorted(range(len(vectors)), key=lambda i: (vectors[i][0][vectors[i][1].argmax()], i))
         self.ids, self.labels = ids[order], labels[order]
+        members = [vectors[i] for i in order]
+        row = np.repeat(np.arange(len(members)), [len(c) for c, _ in members])
+        columns, weights = (np.concatenate(x) for x in zip(*members))
+        common = np.flatnonzero(np.bincount(columns, minlength=terms) * COMMON > len(order))
+        self.common = np.full(terms, -1)
+        self.common[common] = np.arange(len(common))
+        self.products = np.zeros((len(common), len(order)))
+        own = self.common[columns]
+        self.products[own[own >= 0], row[own >= 0]] = weights[own >= 0]
         self.blocks = []
         self.most = np.zeros((-(-len(order) // BLOCK), terms))
         for b, most in enumerate(self.most):
-            members = [vectors[i] for i in order[b * BLOCK:(b + 1) * BLOCK]]
-            row = np.repeat(np.arange(len(members)), [len(c) for c, _ in members])
-            columns, weights = (np.concatenate(x) for x in zip(*members))
-            np.maximum.at(most, columns, weights)
-            by_term = np.argsort(columns, kind="stable")
-            starts = np.searchsorted(columns[by_term], np.arange(terms + 1))
-            self.blocks.append((starts, row[by_term], weights[by_term], len(members)))
-
-    def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples with a common term,
-        nearest first, ties by id."""
+            here = slice(*np.searchsorted(row, (b * BLOCK, (b + 1) * BLOCK)))
+            np.maximum.at(most, columns[here], weights[here])
+            rare = here.start + np.flatnonzero(own[here] < 0)
+            rare = rare[np.argsort(columns[rare], kind="stable")]
+            starts = np.searchsorted(columns[rare], np.arange(terms + 1))
+            self.blocks.append((starts, row[rare] - b * BLOCK, weights[rare]))
+
+    def from_common_terms(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What common terms add to the cosine of each text with each example."""
+        texts = np.zeros((len(vectors), len(self.products)))
+        for text, (columns, weights) in zip(texts, vectors):
+            at = self.common[columns]
+            text[at[at >= 0]] = weights[at >= 0]
+        return texts @ self.products
+
+    def nearest(self, columns: np.ndarray, weights: np.ndarray, k: int,
+                common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines (to 12 digits) of the ``k`` nearest examples with a common term,
+        nearest first, ties by id. ``common`` is the text's row of ``from_common_terms``."""
+        if common is None:
+            common = self.from_common_terms([(columns, weights)])[0]
         bounds = self.most[:, columns] @ weights
+        rare = self.common[columns] < 0
+        columns, weights = columns[rare], weights[rare]
         at, cosines = np.empty(0, np.int64), np.empty(0)
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(at) == k and bounds[b] < cosines[-1] - 1e-12:
+            if bounds[b] <= 0 or len(at) == k and bounds[b] < cosines[-1] - 1e-11:
                 break
-            starts, row, own, size = self.blocks[b]
+            starts, row, own = self.blocks[b]
+            found = common[b * BLOCK:(b + 1) * BLOCK]
             first, count = starts[columns], starts[columns + 1] - starts[columns]
             postings = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            found = np.bincount(row[postings], own[postings] * np.repeat(weights, count), size)
-            least = max(1e-300, cosines[-1] - 1e-9 if len(at) == k else 0, np.partition(found, -k)[-k] - 1e-9 if size > k else 0)
+            found = found + np.bincount(row[postings], own[postings] * np.repeat(weights, count), len(found))
+            least = max(1e-12, cosines[-1] - 1e-9 if len(at) == k else 0,
+                        np.partition(found, -k)[-k] - 1e-9 if len(found) > k else 0)
             near = np.flatnonzero(found >= least)
-            at, cosines = np.concatenate((at, b * BLOCK + near)), np.concatenate((cosines, found[near]))
-            best = np.lexsort((self.ids[at], -cosines.round(12)))[:k]
+            at, cosines = np.concatenate((at, b * BLOCK + near)), np.concatenate((cosines, found[near].round(12)))
+            best = np.lexsort((self.ids[at], -cosines))[:k]
             at, cosines = at[best], cosines[best]
         return at, cosines
 
@@ -197,15 +225,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 15, pri
         weights, index, text_keys = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for text_key, text in zip(batch.column(2).to_pylist(), batch.column(1)):
-                columns, own = weights.vector(text.as_py()) if index else ((), ())
-                at, cosines = index.nearest(columns, own, neighbours + 1) if len(columns) else (np.empty(0, int),) * 2
-                others = np.array([i for i, e in enumerate(at) if text_keys[index.ids[e]] != text_key][:neighbours], int)
-                at, cosines = at[others], cosines[others]
-                votes = index.labels[at] if len(at) else at
-                scores.append((prior_weight * share + (votes * cosines).sum()) / (prior_weight + cosines.sum()))
-                evidence.append([{"doc_id": int(index.ids[i]), "similarity": min(1.0, float(c)), "toxic": int(y)}
-                                 for i, c, y in zip(at, cosines, votes)])
+            for start in range(0, len(batch) if index else 0, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                vectors = [weights.vector(text.as_py()) for text in part.column(1)]
+                for text_key, vector, common in zip(part.column(2).to_pylist(), vectors, index.from_common_terms(vectors)):
+                    at, cosines = index.nearest(*vector, neighbours + 1, common)
+                    others = np.array([i for i, e in enumerate(at) if text_keys[index.ids[e]] != text_key][:neighbours], int)
+                    at, cosines = at[others], cosines[others]
+                    votes = index.labels[at]
+                    scores.append((prior_weight * share + (votes * cosines).sum()) / (prior_weight + cosines.sum()))
+                    evidence.append([{"doc_id": int(index.ids[i]), "similarity": min(1.0, float(c)), "toxic": int(y)}
+                                     for i, c, y in zip(at, cosines, votes)])
+            if not index:
+                scores, evidence = [float(share)] * len(batch), [[]] * len(batch)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, near)],
                                              names=["doc_id", "score", "evidence"])
 
