@@ -15,6 +15,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow.fs as fs
@@ -38,35 +39,40 @@ RECORD_SCHEMA = ("record_id string, page_id bigint, url string, record_type stri
 
 
 def with_record_types(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``payload`` (the html), ``payload_digest`` and ``refers_to``.
+    """``page_id``, ``url``, ``payload`` (the html), ``payload_digest``, ``refers_to`` and ``refers_to_url``.
 
-    Of pages with equal payloads of ``MIN_REVISIT_BYTES`` or more, ``refers_to``
-    is the smallest page_id, and NULL on that page itself.
+    Of pages with equal payloads of ``MIN_REVISIT_BYTES`` or more, the last two
+    name the one with the smallest page_id; they are NULL on that page itself.
     """
     payload = pages.select("page_id", "url", text_or_empty("html").alias("payload")).withColumn(
         "payload_digest", F.sha2("payload", 256))
     first = (payload.where(utf8_bytes(F.col("payload")) >= MIN_REVISIT_BYTES)
-             .groupBy("payload_digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
+             .groupBy("payload_digest").agg(F.min("page_id").alias("first_id"), F.min_by("url", "page_id").alias("first_url"), F.count("*").alias("pages"))
              .where("pages > 1").drop("pages"))
+    copy = F.col("first_id") != F.coalesce("page_id", F.col("first_id") - 1)
     return payload.join(first, "payload_digest", "left").select(
-        "page_id", "url", "payload", "payload_digest",
-        F.when(F.col("first_id") != F.coalesce("page_id", F.col("first_id") - 1), F.col("first_id")).alias("refers_to"))
+        "page_id", "url", "payload", "payload_digest", F.when(copy, F.col("first_id")).alias("refers_to"),
+        F.when(copy, F.col("first_url")).alias("refers_to_url"))
 
 
-def _record(page_id, url: str, payload: bytes, digest: str, refers_to) -> tuple[str, bytes]:
-    """A record's identifier and its bytes, headers included."""
-    record_id = f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {digest}')}"
+def _record(record_id: str, date: str, page_id: int | None, url: str | None, payload: bytes, digest: str,
+            refers_to: int | None, refers_to_url: str | None) -> bytes:
+    """A record with its headers. Those that no standard names carry what the index needs."""
+    def target(name: str, address: str | None) -> list[str]:
+        return [] if address is None else [f"{name}: " + "".join(address.splitlines())]
+
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-               f"WARC-Record-ID: <{record_id}>",
+               f"WARC-Record-ID: <{record_id}>", f"WARC-Date: {date}", "Content-Type: text/html; charset=utf-8",
                f"WARC-Payload-Digest: sha256:{digest}", f"Payload-Length: {len(payload)}"]
     headers += [] if page_id is None else [f"Page-ID: {page_id}"]
-    headers += [] if url is None else ["WARC-Target-URI: " + "".join(url.splitlines())]
+    headers += target("WARC-Target-URI", url)
     if refers_to is not None:
         headers += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                    f"Refers-To-Page: {refers_to}"]
+                    f"Refers-To-Page: {refers_to}", f"WARC-Refers-To-Date: {date}",
+                    *target("WARC-Refers-To-Target-URI", refers_to_url)]
         payload = b""
     head = "\r\n".join([*headers, f"Content-Length: {len(payload)}", "", ""])
-    return record_id, head.encode() + payload + b"\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -100,6 +106,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     payload, a NULL page_id or url leaves its header out; repeated rows make
     records of their own. Further columns are ignored.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -116,9 +124,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
         for part in parts:
             file = file or store.open_output_stream(f"{root}/{name}", compression=None)
-            for page_id, url, payload, digest, refers_to in part.itertuples(index=False, name=None):
+            for page_id, url, payload, digest, refers_to, refers_to_url in part.itertuples(index=False, name=None):
                 page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
-                record_id, record = _record(page_id, url, payload.encode(), digest, refers_to)
+                record_id = f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {len(frames)} {size}')}"
+                record = _record(record_id, date, page_id, url, payload.encode(), digest, refers_to, refers_to_url)
                 rows.append((record_id, page_id, name, len(frames), size, len(record)))
                 records.append(record)
                 size += len(record)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 
 import zstandard
 
@@ -39,6 +40,26 @@ def test_archives_are_ordinary_zstandard(spark, tmp_path):
     assert text.count(b"WARC/1.1\r\n") == 50 and b"page 49\r\n\r\n" in text
 
 
+def test_records_have_all_required_headers(spark, tmp_path):
+    same = "<p>the same page</p>" * 20
+    rows = [(1, "http://a/1", same), (2, "http://a/2", same), (3, "http://a/3", "x"), (3, "http://a/3", "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    index = wa.write_archives(pages.coalesce(1), str(tmp_path / "a"))
+    assert index.select("record_id").distinct().count() == 4  # also for the repeated row
+    text = b""
+    for file in (tmp_path / "a").glob("*.warc.zst"):
+        text += zstandard.ZstdDecompressor().stream_reader(io.BytesIO(file.read_bytes()), read_across_frames=True).read()
+    heads = [dict(line.split(": ", 1) for line in part.split("\r\n\r\n")[0].split("\r\n")[1:])
+             for part in ("\r\n" + text.decode()).split("\r\nWARC/1.1")[1:]]
+    assert len(heads) == 4
+    for head in heads:
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type", "Content-Type", "WARC-Target-URI"} <= head.keys()
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["WARC-Date"])
+    revisit = next(h for h in heads if h["WARC-Type"] == "revisit")
+    assert revisit["WARC-Refers-To-Target-URI"] == "http://a/1" and revisit["WARC-Refers-To-Date"] == revisit["WARC-Date"]
+    assert revisit["WARC-Profile"].endswith("revisit/identical-payload-digest")
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     index = wa.write_archives(pages, str(tmp_path / "a"))
