@@ -90,14 +90,17 @@ class BlockMaxIndex:
         own = self.common[columns]
         self.products[own[own >= 0], row[own >= 0]] = weights[own >= 0]
         self.blocks = []
-        self.most = np.zeros((-(-len(order) // BLOCK), terms))
-        for b, most in enumerate(self.most):
+        # A term's values for all blocks lie side by side, since a text asks for them together.
+        self.most = np.zeros((terms, -(-len(order) // BLOCK)))
+        self.first, self.count = np.zeros((2, *self.most.shape), np.int32)
+        for b in range(self.most.shape[1]):
             here = slice(*np.searchsorted(row, (b * BLOCK, (b + 1) * BLOCK)))
-            np.maximum.at(most, columns[here], weights[here])
+            np.maximum.at(self.most[:, b], columns[here], weights[here])
             rare = here.start + np.flatnonzero(own[here] < 0)
             rare = rare[np.argsort(columns[rare], kind="stable")]
-            starts = np.searchsorted(columns[rare], np.arange(terms + 1))
-            self.blocks.append((starts, row[rare] - b * BLOCK, weights[rare]))
+            self.count[:, b] = np.bincount(columns[rare], minlength=terms)
+            self.first[:, b] = np.cumsum(self.count[:, b]) - self.count[:, b]
+            self.blocks.append((row[rare] - b * BLOCK, weights[rare]))
 
     def from_common_terms(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """What common terms add to the cosine of each text with each example."""
@@ -113,16 +116,17 @@ class BlockMaxIndex:
         nearest first, ties by id. ``common`` is the text's row of ``from_common_terms``."""
         if common is None:
             common = self.from_common_terms([(columns, weights)])[0]
-        bounds = self.most[:, columns] @ weights
+        bounds = weights @ self.most[columns]
         rare = self.common[columns] < 0
         columns, weights = columns[rare], weights[rare]
+        firsts, counts = self.first[columns], self.count[columns]
         at, cosines = np.empty(0, np.int64), np.empty(0)
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= 0 or len(at) == k and bounds[b] < cosines[-1] - 1e-11:
                 break
-            starts, row, own = self.blocks[b]
+            row, own = self.blocks[b]
             found = common[b * BLOCK:(b + 1) * BLOCK]
-            first, count = starts[columns], starts[columns + 1] - starts[columns]
+            first, count = firsts[:, b], counts[:, b]
             postings = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             found = found + np.bincount(row[postings], own[postings] * np.repeat(weights, count), len(found))
             least = max(1e-12, cosines[-1] - 1e-9 if len(at) == k else 0,
