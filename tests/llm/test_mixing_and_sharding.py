@@ -87,9 +87,22 @@ def test_communication_matrix_has_the_distribution_of_a_shuffle():
     assert np.abs(np.bincount(drawn, minlength=7) - np.bincount(plain, minlength=7)).max() < 200
 
 
-def test_rows_beyond_numpy_limit_add_up():
-    taken = sharding._split(np.random.default_rng(1), np.array([3 * 10**9, 10**9, 5, 2 * 10**8]), 2 * 10**9)
-    assert taken.sum() == 2 * 10**9 and abs(taken[0] / taken[1] - 3) < 0.001 and taken[2] <= 5
+@pytest.mark.parametrize("few", [0, 64])
+def test_large_draws_have_the_hypergeometric_distribution(monkeypatch, few):
+    monkeypatch.setattr(sharding, "FEW_ROWS", few)
+    rng, sizes = np.random.default_rng(1), np.array([700, 0, 300, 1000])
+    drawn = np.array([sharding._split(rng, sizes, 500) for _ in range(20_000)])
+    plain = rng.multivariate_hypergeometric(sizes, 500, size=20_000)
+    assert (drawn.sum(1) == 500).all() and (drawn >= 0).all() and (drawn <= sizes).all()
+    assert np.allclose(drawn.mean(0), plain.mean(0), atol=0.5)
+    assert np.allclose(np.cov(drawn.T), np.cov(plain.T), atol=4)
+
+
+def test_billions_of_rows_add_up():
+    sizes = np.array([3 * 10**12, 10**12, 5, 2 * 10**8])
+    taken = sharding._split(np.random.default_rng(1), sizes, 2 * 10**12)
+    assert taken.sum() == 2 * 10**12 and abs(taken[0] / taken[1] - 3) < 0.001 and taken[2] <= 5
+    assert (sharding._split(np.random.default_rng(1), sizes, int(sizes.sum())) == sizes).all()
 
 
 def test_empty_tables(spark):
