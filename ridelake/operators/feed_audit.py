@@ -250,3 +250,27 @@ def infer_column_types(records: DataFrame) -> DataFrame:
             .when(F.col("not_ts") == 0, "timestamp")
             .otherwise("string"))
     return agg.select("feed", "column_name", kind.alias("inferred_type"), "non_null")
+
+
+# Headers of the columns that hold a trip's end time.
+END_TIME_COLUMN = {"end_time": ("end date", "end time", "end_time", "stoptime")}
+# Durations and end times are rounded differently; up to this many seconds apart they agree.
+UNIT_TOLERANCE = 120
+
+
+def duration_units(trips: DataFrame) -> DataFrame:
+    """Whether each feed's durations are seconds or minutes, judged by its end times.
+
+    ``trips`` carry ``end_time`` as delivered text. Compared are trips with a start, a
+    readable end and a positive duration; the unit that fits more of them wins, and is NULL
+    if both fit equally many. Feeds without such trips have zero counts.
+    """
+    elapsed = F.unix_micros("ended") - F.unix_micros("start_date")
+    fits = lambda seconds: F.abs(F.col("ride_duration") * seconds * 1_000_000 - elapsed) < UNIT_TOLERANCE * 1_000_000
+    compared = (F.col("ride_duration") > 0) & elapsed.isNotNull()
+    counts = trips.withColumn("ended", parse_start_time(F.col("end_time"))).groupBy("feed").agg(
+        F.count_if(compared).alias("compared"),
+        F.count_if(compared & fits(1)).alias("fits_seconds"),
+        F.count_if(compared & fits(60)).alias("fits_minutes"))
+    return counts.withColumn("unit", F.when(F.col("fits_seconds") > F.col("fits_minutes"), "seconds").when(
+        F.col("fits_minutes") > F.col("fits_seconds"), "minutes"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import feed_audit, feed_layouts
+from ridelake.operators import column_dependencies, feed_audit, feed_layouts
 from ridelake.session import ensure_utc, work_path
 from ridelake.sources.feed_lines import (
-    FeedTables, classify_lines, feed_records, line_outcomes, raw_trip_fields,
+    FeedTables, classify_lines, feed_records, line_outcomes, raw_trip_fields, split_records, type_trips,
 )
 from ridelake.sources.fact_store import read_table_as, write_table
 from ridelake.sources.tables import FEED_FILES, FEED_LINES, read_hourly_usage, read_table
@@ -98,3 +98,16 @@ def feed_layout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often proposed layouts are right for the feeds whose layout is known."""
     headers = FeedTables.read(spark, tables_dir).headers
     return feed_layouts.proposal_accuracy(propose_feed_layout(spark, tables_dir), headers)
+
+
+def feed_column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns determine others, to understand a new feed before it is loaded."""
+    lines = read_table(spark, tables_dir, FEED_LINES, ["file_id", "line_no", "feed", "line"])
+    return column_dependencies.column_dependencies(split_records(lines))
+
+
+def duration_units_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unit of each feed's durations: a wrong one makes riding hours 60 times too small."""
+    ensure_utc(spark)
+    lines = classify_lines(FeedTables.read(spark, tables_dir), further=feed_audit.END_TIME_COLUMN)
+    return feed_audit.duration_units(type_trips(lines, further=tuple(feed_audit.END_TIME_COLUMN)))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import trip_analytics as ta
 from ridelake.operators import (
-    bikes_in_use, double_reports, duration_summaries, opening_stock, station_directory as stations,
+    bikes_in_use, double_reports, duration_summaries, fleet_utilisation, opening_stock,
+    station_directory as stations,
 )
 from ridelake.operators.facts import hourly_facts, ordered_facts
+from ridelake.operators.feed_audit import replaced_deliveries
 from ridelake.session import cut_lineage, ensure_utc, work_path
 from ridelake.sources.feed_lines import FeedTables, classify_lines, load_trips, type_trips
-from ridelake.sources.tables import RIDER_CLASSES, read_table
+from ridelake.sources.tables import FEED_FILES, RIDER_CLASSES, read_table
 
 
 def trips_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,6 +145,14 @@ def peak_bikes_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bikes_in_use.peak_bikes_in_use(timed_trips_of(spark, tables_dir))
 
 
+def fleet_utilisation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From delivered files to whether a city needs more bicycles: files that a later
+    delivery replaces are left out before the trips are summed."""
+    files = read_table(spark, tables_dir, FEED_FILES, ["file_id", "feed", "object_key", "received_at"])
+    current = timed_trips_of(spark, tables_dir).join(replaced_deliveries(files), "file_id", "left_anti")
+    return fleet_utilisation.fleet_utilisation(current, rider_classes_of(spark, tables_dir))
+
+
 def station_opening_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opening_stock.station_opening_stock(timed_trips_of(spark, tables_dir))
 

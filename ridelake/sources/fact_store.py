@@ -49,8 +49,11 @@ FACT_STORE_SCHEMA = (
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Load the store; filters on feed or ride_year prune partitions."""
-    return spark.read.schema(FACT_STORE_SCHEMA).parquet(path)
+    """Load the store; filters on feed or ride_year prune partitions.
+
+    Facts have one ride at least; a row without rides only marks a partition that
+    a correction has emptied."""
+    return spark.read.schema(FACT_STORE_SCHEMA).parquet(path).where("total_rides > 0")
 
 
 def read_table_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

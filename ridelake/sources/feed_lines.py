@@ -314,13 +314,10 @@ def raw_trip_fields(tables: FeedTables) -> DataFrame:
     return _raw_fields(classify_lines(tables).where(F.col("reason").isNull()))
 
 
-def feed_records(lines: DataFrame, keep_feed: bool = False) -> DataFrame:
-    """Generic CSV records: one row per field of every data line whose field
-    count equals its file's header width, named by that file's header.
-
-    Columns: file_id, line_no, position (1-based), column_name, value (and
-    the line's feed when ``keep_feed``).
-    """
+def split_records(lines: DataFrame) -> DataFrame:
+    """Every data line whose field count equals its file's header width, split:
+    file_id, line_no, feed, header_fields, header_width and ``values``, both
+    arrays unquoted and in file order."""
     clean = distinct_lines(lines)
     heads = file_headers(clean).select("file_id", "header_fields", "header_width")
     data = clean.where((F.col("line_no") > 1) & (F.col("text") != ""))
@@ -328,7 +325,17 @@ def feed_records(lines: DataFrame, keep_feed: bool = False) -> DataFrame:
     values = split_unquoted(F.col("text"))
     rows = joined.select("file_id", "line_no", "feed", "header_fields", "header_width",
                          values.alias("values"))
-    rows = rows.where(F.size("values") == F.col("header_width"))
+    return rows.where(F.size("values") == F.col("header_width"))
+
+
+def feed_records(lines: DataFrame, keep_feed: bool = False) -> DataFrame:
+    """Generic CSV records: one row per field of every data line whose field
+    count equals its file's header width, named by that file's header.
+
+    Columns: file_id, line_no, position (1-based), column_name, value (and
+    the line's feed when ``keep_feed``).
+    """
+    rows = split_records(lines)
     zipped = rows.select(
         "file_id", "line_no", "feed",
         F.posexplode(F.arrays_zip(F.col("header_fields").alias("n"),
