@@ -12,10 +12,12 @@ pairs that can't qualify, and only the remaining ones are counted in full:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.session import cut_lineage
+from ridelake.session import cut_lineage, work_path
+from ridelake.sources.fact_store import read_table_as, write_table
+from ridelake.sources.feed_lines import evaluate_once
 
 SHARE = 16
 # Longer values are compared by their SHA-256, which is longer than this.
@@ -23,22 +25,25 @@ LONGEST_VALUE = 40
 PAIR = ["feed", "determinant", "dependent"]
 
 
-def _filled_cells() -> Column:
-    """(name, value) of the line's columns that have a value and a name of their own."""
-    names = F.transform("header_fields", F.lower)
-    short = lambda v: F.when(F.length(v) <= LONGEST_VALUE, v).otherwise(F.sha2(v, 256))
-    cells = F.zip_with(names, "values", lambda n, v: F.struct(n.alias("name"), short(v).alias("value")))
-    return F.filter(cells, lambda c: (c["value"] != "") & (
-        F.size(F.filter(names, lambda n: n == c["name"])) == 1))
+def _cells(records: DataFrame) -> DataFrame:
+    """Each line's ``values`` (NULL for an empty one) and their ``names`` (NULL for a name that isn't the column's own)."""
+    lower = evaluate_once(records, F.transform("header_fields", F.lower).alias("lower"))
+    # Few files head two columns alike, so names are rarely compared with each other.
+    own = F.when(F.size(F.array_distinct("lower")) == F.size("lower"), F.col("lower")).otherwise(
+        F.transform("lower", lambda n: F.when(F.size(F.filter("lower", lambda m: m == n)) == 1, n)))
+    short = lambda v: F.when(v == "", None).when(F.length(v) <= LONGEST_VALUE, v).otherwise(F.sha2(v, 256))
+    return lower.select("feed", own.alias("names"), F.transform("values", short).alias("values"))
 
 
 def _promising_pairs(cells: DataFrame) -> DataFrame:
     """Pairs that single columns don't rule out, and ``both``, the lines with both values."""
-    columns = cells.select("feed", F.inline("cells")).groupBy("feed", "name", "value").count().groupBy(
-        "feed", "name").agg(F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("repeated"),
-                            F.count("*").alias("values"))
+    single = cells.select("feed", F.explode(F.arrays_zip("names", "values")).alias("cell")).select("feed", "cell.*").toDF(
+        "feed", "name", "value").where("name IS NOT NULL AND value IS NOT NULL")
+    columns = cut_lineage(single.groupBy("feed", "name", "value").count().groupBy("feed", "name").agg(
+        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("repeated"), F.count("*").alias("values")))
     # Few sets of filled columns occur, so pairs are made from these and not from lines.
-    filled = cells.groupBy("feed", F.col("cells.name").alias("names")).count()
+    filled = cells.groupBy("feed", "names", F.transform("values", lambda v: v.isNotNull()).alias("filled")).count().select(
+        "feed", "count", F.filter("names", lambda n, i: n.isNotNull() & F.get("filled", i)).alias("names"))
     both = filled.select("feed", "names", "count", F.explode("names").alias("determinant")).select(
         "feed", "determinant", "count", F.explode("names").alias("dependent")).where(
         "determinant <> dependent").groupBy(PAIR).agg(F.sum("count").alias("both"))
@@ -52,14 +57,18 @@ def _count_pairs(cells: DataFrame, pairs: DataFrame, share: int = 1) -> DataFram
     """``lines`` and those ``kept`` by each pair, and whether its dependent ``varies``, on
     lines with one in ``share`` of the determinant's values."""
     # Pairs of column names: their number depends on the headers, not on the lines.
-    wanted = pairs.groupBy("feed").agg(F.collect_list(F.struct("determinant", "dependent")).alias("pairs"))
-    value = lambda name: F.try_element_at(F.map_from_entries("cells"), name)
-    found = F.transform("pairs", lambda p: F.struct(
+    wanted = pairs.groupBy("feed").agg(F.collect_list(F.struct("determinant", "dependent")).alias("pairs")).withColumn(
+        "columns", F.array_distinct(F.concat("pairs.determinant", "pairs.dependent")))
+    place = lambda name: F.array_position("columns", name).cast("int") - 1
+    wanted = wanted.select("feed", "columns", F.transform("pairs", lambda p: F.struct(
         p["determinant"].alias("determinant"), p["dependent"].alias("dependent"),
-        value(p["determinant"]).alias("x"), value(p["dependent"]).alias("y")))
-    chosen = F.filter(found, lambda f: f["x"].isNotNull() & f["y"].isNotNull()
-                      & (F.pmod(F.xxhash64(f["x"]), F.lit(share)) == 0))
-    counted = cells.join(F.broadcast(wanted), "feed").select("feed", F.inline(chosen)).groupBy(
+        place(p["determinant"]).alias("x_at"), place(p["dependent"]).alias("y_at"))).alias("pairs"))
+    # A line's values are looked up by name once, then by place for each pair.
+    found = F.transform("columns", lambda c: F.get("values", F.array_position("names", c).cast("int") - 1))
+    values = evaluate_once(cells.join(F.broadcast(wanted), "feed"), found.alias("found"))
+    counted = values.select("feed", "found", F.inline("pairs")).select(
+        *PAIR, F.get("found", "x_at").alias("x"), F.get("found", "y_at").alias("y")).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull() & (F.pmod(F.xxhash64("x"), F.lit(share)) == 0)).groupBy(
         *PAIR, "x", "y").agg(F.count("*").alias("n"))
     by_value = counted.groupBy(*PAIR, "x").agg(
         F.sum("n").alias("lines"), F.max("n").alias("kept"), F.min("y").alias("least"), F.max("y").alias("most"))
@@ -78,7 +87,10 @@ def column_dependencies(records: DataFrame) -> DataFrame:
     values, with two different dependent values at least. ``strength`` is the share of
     them that agrees with the most frequent dependent value of their determinant value.
     """
-    cells = cut_lineage(records.select("feed", F.inline(F.array(F.struct(_filled_cells().alias("cells"))))))
+    spark, path = records.sparkSession, work_path(records.sparkSession, "cells")
+    cells = _cells(records)
+    write_table(cells, path)  # as Parquet, which stores repeated names and values once
+    cells = read_table_as(spark, path, cells)
     promising = cut_lineage(_promising_pairs(cells))
     exceptions = _count_pairs(cells, promising, SHARE).where("varies")
     remaining = cut_lineage(promising.join(exceptions, PAIR, "left").where(
