@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.functions.csv_text import FIELD_PATTERN, split_fields
 from ridelake.operators.facts import hourly_facts
 from ridelake.sources.feed_lines import FeedTables, classify_lines, feed_records, load_trips
 from ridelake.sources.tables import read_table
@@ -89,3 +90,15 @@ def test_typing_options_convert_minutes_and_separators(spark):
     opts = TypingOptions(minute_feeds=("m",), thousands_separator_feeds=("s",))
     fixed = {r.feed: r.ride_duration for r in type_trips(bound, opts).collect()}
     assert fixed["m"] == 2700 and fixed["s"] == 1801
+
+
+def test_lines_meet_their_headers_without_being_sorted(spark, small_dir):
+    trips = load_trips(FeedTables.read(spark, small_dir))
+    assert "SortMergeJoin" not in trips._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_without_quotes_split_as_the_pattern_splits_them(spark):
+    texts = ["", ",", "a", ",a,,b,", "a b, c", 'a,"b,""c",d', "é,\r"]
+    both = spark.createDataFrame([(t,) for t in texts], "line string").select(
+        split_fields(F.col("line")).alias("got"), F.regexp_extract_all("line", F.lit(FIELD_PATTERN), 1).alias("want"))
+    assert all(r.got == r.want for r in both.collect())
