@@ -32,6 +32,13 @@ def test_binding_reads_the_lines_once(spark, small_dir):
     assert final.count("ReusedExchange") >= 1 and len(reads) == 1
 
 
+def test_relocations_load_the_trips_once(spark, small_dir):
+    moved = trip_reports.bike_relocations(spark, small_dir)
+    assert moved.collect()
+    final = plan_of(moved).split("== Initial Plan ==")[0]
+    assert final.count("start_date, coalesce(") == 1  # where start times are read
+
+
 def test_feed_filter_reaches_the_line_scan(spark, small_dir):
     trips = load_trips(FeedTables.read(spark, small_dir)).where(F.col("feed") == "cityloop-data")
     assert 'EqualTo(feed,cityloop-data)' in plan_of(trips)
