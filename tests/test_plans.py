@@ -8,7 +8,7 @@ from ridelake.operators.facts import hourly_facts
 from ridelake.plans import trip_reports
 from ridelake.session import work_path
 from ridelake.sources.fact_store import read_facts, write_facts
-from ridelake.sources.feed_lines import FeedTables, load_trips
+from ridelake.sources.feed_lines import FeedTables, load_trips, split_records
 from ridelake.sources.tables import read_table
 
 
@@ -39,6 +39,12 @@ def test_relocations_load_the_trips_once(spark, small_dir):
     assert final.count("start_date, coalesce(") == 1  # where start times are read
 
 
+def test_binding_keeps_all_cores_busy(spark, small_dir):
+    tables, cores = FeedTables.read(spark, small_dir), spark.sparkContext.defaultParallelism
+    for bound in (load_trips(tables), split_records(tables.lines)):
+        assert bound.rdd.getNumPartitions() >= 4 * cores
+
+
 def test_feed_filter_reaches_the_line_scan(spark, small_dir):
     trips = load_trips(FeedTables.read(spark, small_dir)).where(F.col("feed") == "cityloop-data")
     assert 'EqualTo(feed,cityloop-data)' in plan_of(trips)
