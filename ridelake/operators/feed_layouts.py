@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.session import cut_lineage
@@ -28,16 +28,34 @@ VALUE_SHAPES = {
 }
 
 
+def _shapes(value: Column) -> Column:
+    """The names of the shapes that ``value`` has, as bits in the order of ``VALUE_SHAPES``.
+
+    No number has a time's or a word's shape, so most values are settled by a pattern or two."""
+    def bits(*names: str) -> Column:
+        return sum((value.rlike(VALUE_SHAPES[n]).cast("int") * (1 << list(VALUE_SHAPES).index(n)) for n in names), F.lit(0))
+
+    return (F.when(value.isNull(), 0)
+            .when(value.rlike(VALUE_SHAPES["whole"]), bits("filled", "whole", "long_number"))
+            .when(value.rlike(VALUE_SHAPES["decimal"]), bits("filled", "decimal"))
+            .otherwise(bits("filled", "time", "words", "blanks")))
+
+
 def header_profiles(lines: DataFrame) -> DataFrame:
     """Per feed and lower-cased header, the share of values of each shape (0 for
-    a header without data lines)."""
-    records = feed_records(lines, keep_feed=True).select("feed", F.lower("column_name").alias("header"), *[
-        F.coalesce(F.col("value").rlike(shape), F.lit(False)).cast("double").alias(name)
-        for name, shape in VALUE_SHAPES.items()])
-    named = file_headers(distinct_lines(lines)).select("feed", F.explode("header_fields").alias("header")).select(
-        "feed", F.lower("header").alias("header"), *[F.lit(None).cast("double").alias(n) for n in VALUE_SHAPES])
-    return records.unionByName(named).where(F.col("header") != "").groupBy("feed", "header").agg(
-        *[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in VALUE_SHAPES])
+    a header without data lines).
+
+    Values are counted by header and shapes, which leaves a few rows for each header.
+    Only lines of a file have a header; saying so lets both branches share one read."""
+    lines = lines.where(F.col("file_id").isNotNull())
+    counted = feed_records(lines, keep_feed=True).groupBy(
+        "feed", "column_name", _shapes(F.col("value")).alias("shapes")).agg(F.count(F.lit(1)).alias("n"))
+    named = file_headers(distinct_lines(lines)).select(
+        "feed", F.explode("header_fields").alias("column_name"), F.lit(0).alias("shapes"), F.lit(0).cast("bigint").alias("n"))
+    shares = [F.coalesce(F.try_divide(F.sum(F.when(F.col("shapes").bitwiseAND(1 << bit) != 0, F.col("n")).otherwise(0)), F.sum("n")),
+                         F.lit(0.0)).alias(name) for bit, name in enumerate(VALUE_SHAPES)]
+    return counted.unionByName(named).withColumn("header", F.lower("column_name")).where(
+        F.col("header") != "").groupBy("feed", "header").agg(*shares)
 
 
 def _trigrams(header: str) -> set[str]:

@@ -5,12 +5,14 @@ All rows here are made up for the tests."""
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
 from ridelake.operators.column_dependencies import column_dependencies
 from ridelake.operators.feed_audit import duration_units
+from ridelake.operators.feed_layouts import VALUE_SHAPES, header_profiles
 from ridelake.operators.fleet_utilisation import fleet_utilisation
 
 
@@ -58,6 +60,24 @@ def test_column_dependencies(spark):
     assert ("one", "id", "name") in want and ("one", "name", "id") not in want and ("one", "trip", "id") not in want
 
 
+def test_header_profiles(spark):
+    cells = ["", "7", "123456", "-1.5", "2.25", "5/1/2018 8:10", "2018-05-01 08:10", "Main St", "x", '"a, b"', '"12345"', "12.", "\u00e9", '""', "1 a"]
+    lines = [(1, 1, "one", "Id,NAME,"), (2, 1, "one", "name,id,x"), (3, 1, "two", "id,Empty"), (2, 9, "one", "too,few")]
+    lines += [(1, n, "one", f"{cell},{n},z") for n, cell in enumerate(cells, 2)]
+    lines += [(2, n, "one", f"{cell},{cells[n % 7]},") for n, cell in enumerate(cells, 10)]
+    frame = spark.createDataFrame(lines + lines[-3:], "file_id bigint, line_no int, feed string, line string")
+    values = defaultdict(list)
+    for n, cell in enumerate(cells):
+        plain = cell.strip('"')
+        values["one", "id"] += [plain, cells[(n + 10) % 7]]
+        values["one", "name"] += [str(n + 2), plain]
+        values["one", "x"].append("")
+    values["two", "id"], values["two", "empty"] = [], []
+    want = {key: tuple(sum(bool(re.search(shape, v, re.ASCII)) for v in found) / max(1, len(found)) for shape in VALUE_SHAPES.values())
+            for key, found in values.items()}
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in header_profiles(frame).collect()} == want
+
+
 def test_duration_units(spark):
     start = datetime(2018, 5, 1, 8)
     rows = [("sec", start, "5/1/2018 8:10", Decimal(600)), ("sec", start, "5/1/2018 8:20", Decimal(1290)),
