Column dependencies: rule out dependents with too many values before counting pairs

Symptom: feed_column_dependencies spills on large tables, since tasks that count pairs of columns keep each combination of values, such as a rider type with every start time.
Evidence: on 3.05 million lines the largest task held 185 MB while counting; both counts shuffled 7.9 and 6.7 million combinations, most with a dependent that has far more values than its determinant. Nothing spilled at this size, before or after, so spill itself was not measured.
Fix: a determinant value keeps one dependent value and further ones are exceptions, so the numbers of values, known from single columns, already rule such pairs out. The rows found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3563 -> 2170 s, shuffle 8.07 -> 4.82 GB, spill 0.91 -> 0.00 GB, read 5.93 -> 5.93 GB, longest task 68 -> 33 s, peak JVM execution memory of a task 839 -> 638 MB; at 6 GB of input CPU 19446 -> 12349 s, shuffle 41.62 -> 32.40 GB, spill 15.23 -> 0.00 GB, read 35.84 -> 35.84 GB, longest task 91 -> 45 s, peak JVM execution memory of a task 1275 -> 772 MB; with hot keys, at 1 GB of input CPU 2875 -> 2037 s, shuffle 8.01 -> 4.82 GB, spill 0.96 -> 0.00 GB, read 5.93 -> 5.93 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 839 -> 638 MB.

@@ -4,8 +4,9 @@ Comparing all pairs of columns on all lines would multiply the lines by a
 hundred or more. The search therefore goes by levels, each of which rules out
 pairs that can't qualify, and only the remaining ones are counted in full:
 
-1. single columns: a determinant must repeat its values, a dependent must have
-   several;
+1. single columns: a determinant must repeat its values; a dependent must have
+   several, but hardly more than the determinant, since each determinant value keeps
+   only one of them;
 2. lines with one in ``SHARE`` of the determinant's values: exceptions found there
    are exceptions among all lines too, so a pair with too many is out.
 """
@@ -40,17 +41,20 @@ def _promising_pairs(cells: DataFrame) -> DataFrame:
     single = cells.select("feed", F.explode(F.arrays_zip("names", "values")).alias("cell")).select("feed", "cell.*").toDF(
         "feed", "name", "value").where("name IS NOT NULL AND value IS NOT NULL")
     columns = cut_lineage(single.groupBy("feed", "name", "value").count().groupBy("feed", "name").agg(
-        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("repeated"), F.count("*").alias("values")))
+        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("repeated"),
+        F.sum("count").alias("lines"), F.count("*").alias("values")))
     # Few sets of filled columns occur, so pairs are made from these and not from lines.
     filled = cells.groupBy("feed", "names", F.transform("values", lambda v: v.isNotNull()).alias("filled")).count().select(
         "feed", "count", F.filter("names", lambda n, i: n.isNotNull() & F.get("filled", i)).alias("names"))
     both = filled.select("feed", "names", "count", F.explode("names").alias("determinant")).select(
         "feed", "determinant", "count", F.explode("names").alias("dependent")).where(
         "determinant <> dependent").groupBy(PAIR).agg(F.sum("count").alias("both"))
-    determinants = columns.select("feed", F.col("name").alias("determinant"), "repeated")
-    dependents = columns.where("values > 1").select("feed", F.col("name").alias("dependent"))
+    determinants = columns.select("feed", F.col("name").alias("determinant"), "repeated", F.col("values").alias("kept"))
+    dependents = columns.where("values > 1").select("feed", F.col("name").alias("dependent"), "lines", "values")
+    # Each dependent value beyond one for each determinant value is an exception, unless it stands only on lines without a determinant.
+    exceptions = F.col("values") - (F.col("lines") - F.col("both")) - F.col("kept")
     return both.join(determinants, ["feed", "determinant"]).join(dependents, ["feed", "dependent"]).where(
-        "2 * repeated >= both").select(*PAIR, "both")
+        F.expr("2 * repeated >= both") & (100 * exceptions <= F.col("both"))).select(*PAIR, "both")
 
 
 def _count_pairs(cells: DataFrame, pairs: DataFrame, share: int = 1) -> DataFrame:

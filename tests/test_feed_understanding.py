@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from ridelake.operators.column_dependencies import column_dependencies
+from ridelake.operators.column_dependencies import _cells, _promising_pairs, column_dependencies
 from ridelake.operators.feed_audit import duration_units
 from ridelake.operators.feed_layouts import VALUE_SHAPES, header_profiles
 from ridelake.operators.fleet_utilisation import fleet_utilisation
@@ -60,6 +60,19 @@ def test_column_dependencies(spark):
     assert ("one", "id", "name") in want and ("one", "name", "id") not in want and ("one", "trip", "id") not in want
 
 
+def test_columns_with_far_more_values_are_not_counted_as_dependents(spark):
+    records = [("one", ["kind", "time", "note"], ["ab"[i % 2], str(i // 4), ""]) for i in range(400)]
+    # Notes have many values too, but nearly all on lines without a kind.
+    records += [("one", ["kind", "time", "note"], ["", "", str(i // 2)]) for i in range(400)]
+    records += [("one", ["kind", "time", "note"], ["ab"[i % 2], None, "xy"[i % 2]]) for i in range(10)]
+    records += [(None, ["kind", "time"], ["a", "1"]), ("one", None, None), ("one", ["kind", None], ["a", "1"])]
+    frame = spark.createDataFrame(records, "feed string, header_fields array<string>, values array<string>")
+    pairs = {(r.determinant, r.dependent): r.both for r in _promising_pairs(_cells(frame)).collect()}
+    assert pairs == {("time", "kind"): 400, ("kind", "note"): 10, ("note", "kind"): 10}
+    assert {tuple(r) for r in column_dependencies(frame).collect()} == {
+        ("one", "kind", "note", 10, 1.0), ("one", "note", "kind", 10, 1.0)}
+
+
 def test_header_profiles(spark):
     cells = ["", "7", "123456", "-1.5", "2.25", "5/1/2018 8:10", "2018-05-01 08:10", "Main St", "x", '"a, b"', '"12345"', "12.", "\u00e9", '""', "1 a"]
     lines = [(1, 1, "one", "Id,NAME,"), (2, 1, "one", "name,id,x"), (3, 1, "two", "id,Empty"), (2, 9, "one", "too,few")]
