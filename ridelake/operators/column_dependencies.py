Column dependencies: count by numbers of columns and pairs instead of their names

Symptom: feed_column_dependencies spills on large tables, since every counted value is kept together with the names of its feed and columns.
Evidence: on 3.05 million lines the tasks that put the counts together held up to 101 MB, and sorted the counts of a sample only to compare texts that nobody used.
Fix: columns and pairs get a number before their values are counted, and the sample's counts no longer compare dependent values. Sets of filled columns are stored once, which also keeps Spark from working them out twice for each line. The rows found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3563 -> 2170 s, shuffle 8.07 -> 4.82 GB, spill 0.91 -> 0.00 GB, read 5.93 -> 5.93 GB, longest task 68 -> 33 s, peak JVM execution memory of a task 839 -> 638 MB; at 6 GB of input CPU 19446 -> 12349 s, shuffle 41.62 -> 32.40 GB, spill 15.23 -> 0.00 GB, read 35.84 -> 35.84 GB, longest task 91 -> 45 s, peak JVM execution memory of a task 1275 -> 772 MB; with hot keys, at 1 GB of input CPU 2875 -> 2037 s, shuffle 8.01 -> 4.82 GB, spill 0.96 -> 0.00 GB, read 5.93 -> 5.93 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 839 -> 638 MB.

@@ -38,17 +38,20 @@ def _cells(records: DataFrame) -> DataFrame:
 
 def _promising_pairs(cells: DataFrame) -> DataFrame:
     """Pairs that single columns don't rule out, and ``both``, the lines with both values."""
-    single = cells.select("feed", F.explode(F.arrays_zip("names", "values")).alias("cell")).select("feed", "cell.*").toDF(
-        "feed", "name", "value").where("name IS NOT NULL AND value IS NOT NULL")
-    columns = cut_lineage(single.groupBy("feed", "name", "value").count().groupBy("feed", "name").agg(
-        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("repeated"),
-        F.sum("count").alias("lines"), F.count("*").alias("values")))
     # Few sets of filled columns occur, so pairs are made from these and not from lines.
-    filled = cells.groupBy("feed", "names", F.transform("values", lambda v: v.isNotNull()).alias("filled")).count().select(
-        "feed", "count", F.filter("names", lambda n, i: n.isNotNull() & F.get("filled", i)).alias("names"))
+    filled = cut_lineage(cells.groupBy("feed", "names", F.transform("values", lambda v: v.isNotNull()).alias("filled")).count().select(
+        "feed", "count", F.filter("names", lambda n, i: n.isNotNull() & F.get("filled", i)).alias("names")))
     both = filled.select("feed", "names", "count", F.explode("names").alias("determinant")).select(
         "feed", "determinant", "count", F.explode("names").alias("dependent")).where(
         "determinant <> dependent").groupBy(PAIR).agg(F.sum("count").alias("both"))
+    # Values are counted by their column's number, which takes less memory than its feed and name.
+    numbered = cut_lineage(filled.select("feed", F.explode("names").alias("name")).distinct().withColumn(
+        "column", F.monotonically_increasing_id()))
+    single = cells.select("feed", F.explode(F.arrays_zip("names", "values")).alias("cell")).select("feed", "cell.*").toDF(
+        "feed", "name", "value").where("value IS NOT NULL").join(F.broadcast(numbered), ["feed", "name"])
+    columns = cut_lineage(single.groupBy("column", "value").count().groupBy("column").agg(
+        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("repeated"),
+        F.sum("count").alias("lines"), F.count("*").alias("values")).join(numbered, "column"))
     determinants = columns.select("feed", F.col("name").alias("determinant"), "repeated", F.col("values").alias("kept"))
     dependents = columns.where("values > 1").select("feed", F.col("name").alias("dependent"), "lines", "values")
     # Each dependent value beyond one for each determinant value is an exception, unless it stands only on lines without a determinant.
@@ -58,25 +61,24 @@ def _promising_pairs(cells: DataFrame) -> DataFrame:
 
 
 def _count_pairs(cells: DataFrame, pairs: DataFrame, share: int = 1) -> DataFrame:
-    """``lines`` and those ``kept`` by each pair, and whether its dependent ``varies``, on
+    """``lines`` and those ``kept`` by each numbered ``pair``, and whether its dependent ``varies``, on
     lines with one in ``share`` of the determinant's values."""
     # Pairs of column names: their number depends on the headers, not on the lines.
-    wanted = pairs.groupBy("feed").agg(F.collect_list(F.struct("determinant", "dependent")).alias("pairs")).withColumn(
+    wanted = pairs.groupBy("feed").agg(F.collect_list(F.struct("pair", "determinant", "dependent")).alias("pairs")).withColumn(
         "columns", F.array_distinct(F.concat("pairs.determinant", "pairs.dependent")))
     place = lambda name: F.array_position("columns", name).cast("int") - 1
     wanted = wanted.select("feed", "columns", F.transform("pairs", lambda p: F.struct(
-        p["determinant"].alias("determinant"), p["dependent"].alias("dependent"),
-        place(p["determinant"]).alias("x_at"), place(p["dependent"]).alias("y_at"))).alias("pairs"))
+        p["pair"].alias("pair"), place(p["determinant"]).alias("x_at"), place(p["dependent"]).alias("y_at"))).alias("pairs"))
     # A line's values are looked up by name once, then by place for each pair.
     found = F.transform("columns", lambda c: F.get("values", F.array_position("names", c).cast("int") - 1))
     values = evaluate_once(cells.join(F.broadcast(wanted), "feed"), found.alias("found"))
-    counted = values.select("feed", "found", F.inline("pairs")).select(
-        *PAIR, F.get("found", "x_at").alias("x"), F.get("found", "y_at").alias("y")).where(
+    counted = values.select("found", F.inline("pairs")).select(
+        "pair", F.get("found", "x_at").alias("x"), F.get("found", "y_at").alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull() & (F.pmod(F.xxhash64("x"), F.lit(share)) == 0)).groupBy(
-        *PAIR, "x", "y").agg(F.count("*").alias("n"))
-    by_value = counted.groupBy(*PAIR, "x").agg(
+        "pair", "x", "y").agg(F.count("*").alias("n"))
+    by_value = counted.groupBy("pair", "x").agg(
         F.sum("n").alias("lines"), F.max("n").alias("kept"), F.min("y").alias("least"), F.max("y").alias("most"))
-    return by_value.where("lines > 1").groupBy(PAIR).agg(
+    return by_value.where("lines > 1").groupBy("pair").agg(
         F.sum("lines").alias("lines"), F.sum("kept").alias("kept"),
         (F.min("least") != F.max("most")).alias("varies"))
 
@@ -95,11 +97,12 @@ def column_dependencies(records: DataFrame) -> DataFrame:
     cells = _cells(records)
     write_table(cells, path)  # as Parquet, which stores repeated names and values once
     cells = read_table_as(spark, path, cells)
-    promising = cut_lineage(_promising_pairs(cells))
-    exceptions = _count_pairs(cells, promising, SHARE).where("varies")
-    remaining = cut_lineage(promising.join(exceptions, PAIR, "left").where(
-        "100 * coalesce(lines - kept, 0) <= both").select(*PAIR, "both"))
+    promising = cut_lineage(_promising_pairs(cells).withColumn("pair", F.monotonically_increasing_id()))
+    # Without ``varies``, no values are compared here and so none are sorted.
+    exceptions = _count_pairs(cells, promising, SHARE).select("pair", "lines", "kept")
+    remaining = cut_lineage(promising.join(exceptions, "pair", "left").where(
+        "100 * coalesce(lines - kept, 0) <= both").select("pair", *PAIR, "both"))
     strength = F.col("kept") / F.col("lines")
-    return _count_pairs(cells, remaining).join(remaining, PAIR).where(
+    return _count_pairs(cells, remaining).join(remaining, "pair").where(
         F.col("varies") & (2 * F.col("lines") >= F.col("both")) & (strength >= 0.99)).select(
         *PAIR, "lines", strength.alias("strength"))

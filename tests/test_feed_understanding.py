@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from ridelake.operators.column_dependencies import _cells, _promising_pairs, column_dependencies
+from ridelake.operators.column_dependencies import _cells, _count_pairs, _promising_pairs, column_dependencies
 from ridelake.operators.feed_audit import duration_units
 from ridelake.operators.feed_layouts import VALUE_SHAPES, header_profiles
 from ridelake.operators.fleet_utilisation import fleet_utilisation
@@ -73,6 +73,18 @@ def test_columns_with_far_more_values_are_not_counted_as_dependents(spark):
         ("one", "kind", "note", 10, 1.0), ("one", "note", "kind", 10, 1.0)}
 
 
+def test_pairs_are_counted_by_number_and_without_sorting(spark):
+    # Two feeds head columns alike; "b" follows "a" in the first of them only.
+    records = [("one", ["a", "b"], [str(i % 5), str(i % 5 // 2)]) for i in range(100)]
+    records += [("two", ["b", "a"], [str(i % 7), str(i % 5)]) for i in range(100)]
+    cells = _cells(spark.createDataFrame(records, "feed string, header_fields array<string>, values array<string>"))
+    pairs = spark.createDataFrame([(7, "one", "a", "b"), (8, "two", "a", "b")], "pair bigint, feed string, determinant string, dependent string")
+    counts = _count_pairs(cells, pairs).select("pair", "lines", "kept")
+    assert {tuple(r) for r in counts.collect()} == {(7, 100, 100), (8, 100, 15)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[pair" in plan and "Sort" not in plan
+
+
 def test_header_profiles(spark):
     cells = ["", "7", "123456", "-1.5", "2.25", "5/1/2018 8:10", "2018-05-01 08:10", "Main St", "x", '"a, b"', '"12345"', "12.", "\u00e9", '""', "1 a"]
     lines = [(1, 1, "one", "Id,NAME,"), (2, 1, "one", "name,id,x"), (3, 1, "two", "id,Empty"), (2, 9, "one", "too,few")]
